@@ -15,7 +15,9 @@ from platterflow.functions.durations import duration_reject_reason, duration_sec
 from platterflow.functions.lists import zip_shortest
 from platterflow.operators import editions
 from platterflow.operators.attach import capped_credits, label_lists
-from platterflow.plans import catalogue
+from platterflow.plans import catalogue, facts
+from platterflow.session import work_dir
+from platterflow.sources.stages import save_stage
 from platterflow.sources.tables import Tables
 
 # ---------------------------------------------------------------- first editions
@@ -156,3 +158,125 @@ def artist_rollup_compat(spark: SparkSession, root: str) -> DataFrame:
 def artist_duration_stats(spark: SparkSession, root: str) -> DataFrame:
     """Runtime mean, median, sum and row count per artist."""
     return catalogue.artist_duration_stats(_full(Tables(spark, root)))
+
+
+# ---------------------------------------------------------------- fact table
+
+
+def _fact_inputs(t: Tables, **options) -> facts.FactInputs:
+    return facts.fact_inputs(
+        t("releases", "id", "released", "master_id"),
+        t("release_style", "release_id", "style"),
+        t("release_genre", "release_id", "genre"),
+        t("release_artist", "release_id", "artist_id", "extra", "position"),
+        t("release_label", "release_id", "label_name"),
+        release_format=t("release_format", "release_id", "descriptions"),
+        **options,
+    )
+
+
+def _saved_facts(spark: SparkSession, root: str, name: str, **options) -> DataFrame:
+    table = facts.fact_table(_fact_inputs(Tables(spark, root), **options))
+    return save_stage(table, f"{work_dir(spark, name)}/release_facts")
+
+
+def release_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Flat fact table of first editions: style x genre x credit x label per release, saved."""
+    return _saved_facts(spark, root, "release_facts")
+
+
+def release_facts_album_formats(spark: SparkSession, root: str) -> DataFrame:
+    """Fact table of releases with an album-like format."""
+    return facts.fact_table(_fact_inputs(Tables(spark, root), album_formats=True))
+
+
+def release_facts_main_credits(spark: SparkSession, root: str) -> DataFrame:
+    """Fact table using only first main credits, the compilation artist excluded."""
+    return facts.fact_table(_fact_inputs(Tables(spark, root), main_credits=True))
+
+
+def release_facts_outlier_trimmed(spark: SparkSession, root: str) -> DataFrame:
+    """Fact table without artists at or above the 0.99 activity quantile."""
+    return facts.fact_table(_fact_inputs(Tables(spark, root), trim_outliers=True))
+
+
+def release_facts_all_filters(spark: SparkSession, root: str) -> DataFrame:
+    """Fact table with the album-format, main-credit and outlier filters, in that order."""
+    return facts.fact_table(
+        _fact_inputs(Tables(spark, root), album_formats=True, main_credits=True, trim_outliers=True)
+    )
+
+
+def album_format_releases(spark: SparkSession, root: str) -> DataFrame:
+    """Ids of releases with an album-like format description."""
+    return facts.album_format_ids(Tables(spark, root)("release_format", "release_id", "descriptions"))
+
+
+def main_artist_credits(spark: SparkSession, root: str) -> DataFrame:
+    """Credit rows naming a release's first main artist, the compilation artist excluded."""
+    return Tables(spark, root).release_artist.where(facts.main_credit_filter())
+
+
+def artist_activity_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per artist: style x genre x credit fact rows, as used by the outlier cut."""
+    return facts.activity_counts(_fact_inputs(Tables(spark, root)))
+
+
+def artist_activity_quantile(spark: SparkSession, root: str) -> DataFrame:
+    """The 0.99 nearest-rank quantile of per-artist activity counts."""
+    return facts.activity_quantile(_fact_inputs(Tables(spark, root)))
+
+
+def artist_activity_quantile_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based 0.99 quantile of per-artist activity counts."""
+    return facts.activity_quantile_approx(_fact_inputs(Tables(spark, root)))
+
+
+def fact_rows_millions(spark: SparkSession, root: str) -> DataFrame:
+    """Size of the fact table in millions of rows."""
+    rows = facts.fact_row_count(_fact_inputs(Tables(spark, root)))
+    return rows.select((F.col("rows") / F.lit(1e6)).cast("double").alias("rows_millions"))
+
+
+def frequent_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Real labels with more than ten distinct first-edition releases in the fact table."""
+    return facts.frequent_labels(_fact_inputs(Tables(spark, root)))
+
+
+def _profiles(t: Tables) -> DataFrame:
+    return facts.release_profiles(_fact_inputs(t))
+
+
+def release_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """One representative style, genre and label per release of a frequent real label."""
+    return _profiles(Tables(spark, root))
+
+
+def release_profile_preview(spark: SparkSession, root: str) -> DataFrame:
+    """The five release profiles with the smallest release ids."""
+    return _profiles(Tables(spark, root)).orderBy("release_id").limit(5)
+
+
+def label_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Releases per (label, style, genre) for frequent real labels, ranked by count."""
+    return facts.label_profiles(_profiles(Tables(spark, root)))
+
+
+def artists_per_style_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct artists per representative (style, genre), ranked."""
+    return facts.artists_per_style_genre(_profiles(Tables(spark, root)))
+
+
+def style_genre_artist_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct artists and releases per (style, genre) of the fact table."""
+    return facts.style_genre_reach(_fact_inputs(Tables(spark, root)))
+
+
+def style_genre_artist_reach_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct artists and releases per (style, genre) of the fact table."""
+    return facts.style_genre_reach_approx(_fact_inputs(Tables(spark, root)))
+
+
+def label_release_counts_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct releases per label over the raw label table."""
+    return facts.label_release_counts_approx(Tables(spark, root)("release_label", "release_id", "label_name"))
