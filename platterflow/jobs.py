@@ -15,7 +15,7 @@ from platterflow.functions.durations import duration_reject_reason, duration_sec
 from platterflow.functions.lists import zip_shortest
 from platterflow.operators import editions
 from platterflow.operators.attach import capped_credits, label_lists
-from platterflow.plans import catalogue, facts
+from platterflow.plans import catalogue, facts, reports, tempo
 from platterflow.session import work_dir
 from platterflow.sources.stages import save_stage
 from platterflow.sources.tables import Tables
@@ -280,3 +280,61 @@ def style_genre_artist_reach_approx(spark: SparkSession, root: str) -> DataFrame
 def label_release_counts_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct releases per label over the raw label table."""
     return facts.label_release_counts_approx(Tables(spark, root)("release_label", "release_id", "label_name"))
+
+
+# ---------------------------------------------------------------- tempo table
+
+
+def tempo_by_style(spark: SparkSession, root: str) -> DataFrame:
+    """The tempo table with its key split into genre and style."""
+    return tempo.tempo_by_style(Tables(spark, root).bpm_and_sound_neutrality)
+
+
+def genre_factor_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Tempo genres coded as a sorted categorical variable."""
+    return tempo.genre_factor_levels(Tables(spark, root).bpm_and_sound_neutrality)
+
+
+def tempo_style_release_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Tempo estimates per (genre, style) beside the number of first editions carrying both."""
+    t = Tables(spark, root)
+    ids = dedup_releases(spark, root).select(F.col("id").alias("release_id"))
+    return tempo.tempo_style_release_counts(
+        t.bpm_and_sound_neutrality, ids, t("release_genre", "release_id", "genre"), t("release_style", "release_id", "style")
+    )
+
+
+# ---------------------------------------------------------------- reports
+
+
+def compilation_share_by_decade(spark: SparkSession, root: str) -> DataFrame:
+    """Share of first editions credited to the compilation artist, per decade."""
+    t = Tables(spark, root)
+    return reports.compilation_share_by_decade(dedup_releases(spark, root), t("release_artist", "release_id", "artist_id"))
+
+
+def genre_runtime_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Release count and runtime statistics per genre over catalogue releases."""
+    return reports.genre_runtime_stats(_full(Tables(spark, root)))
+
+
+def label_runtime_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Release count and runtime statistics per label over catalogue releases."""
+    return reports.label_runtime_stats(_full(Tables(spark, root)))
+
+
+def artist_style_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How often each style occurs in each artist's catalogue rows, ranked."""
+    return reports.artist_style_counts(_full(Tables(spark, root)))
+
+
+def artist_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Artist page data: name, URLs and catalogue rollup."""
+    t = Tables(spark, root)
+    urls = catalogue.artists_with_urls(t("artist", "id", "name"), t("artist_url", "artist_id", "url"))
+    return reports.artist_profiles(urls, catalogue.artist_rollup(_full(t)))
+
+
+def catalogue_input_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, repeated rows, orphan rows and NULL-key rows per input table."""
+    return reports.catalogue_input_audit(Tables(spark, root))
