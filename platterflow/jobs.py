@@ -15,7 +15,8 @@ from platterflow.functions.durations import duration_reject_reason, duration_sec
 from platterflow.functions.lists import zip_shortest
 from platterflow.operators import editions
 from platterflow.operators.attach import capped_credits, label_lists
-from platterflow.plans import catalogue, facts, reports, tempo
+from platterflow.clustering import vectors as label_vectors
+from platterflow.plans import catalogue, facts, labels, reports, tempo
 from platterflow.session import work_dir
 from platterflow.sources.stages import save_stage
 from platterflow.sources.tables import Tables
@@ -338,3 +339,61 @@ def artist_profiles(spark: SparkSession, root: str) -> DataFrame:
 def catalogue_input_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows, repeated rows, orphan rows and NULL-key rows per input table."""
     return reports.catalogue_input_audit(Tables(spark, root))
+
+
+# ---------------------------------------------------------------- label similarity
+
+
+def _label_space(spark: SparkSession, root: str) -> labels.LabelSpace:
+    return labels.LabelSpace.from_profiles(facts.label_profiles(_profiles(Tables(spark, root))))
+
+
+def label_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Sparse count vector per label over style|genre features."""
+    return label_vectors.label_feature_vectors(facts.label_profiles(_profiles(Tables(spark, root))))
+
+
+def label_feature_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Wide label x feature table of summed counts, zero where absent."""
+    return label_vectors.label_feature_pivot(label_feature_vectors(spark, root))
+
+
+def label_vectors_normalized(spark: SparkSession, root: str) -> DataFrame:
+    """Label feature vectors scaled to unit length."""
+    return label_vectors.l2_normalize(label_feature_vectors(spark, root))
+
+
+def label_svd_embedding(spark: SparkSession, root: str) -> DataFrame:
+    """Normalised label vectors projected on their top 50 uncentred singular directions."""
+    return _label_space(spark, root).embedding()
+
+
+def label_singular_values(spark: SparkSession, root: str) -> DataFrame:
+    """Leading singular values of the normalised label-feature matrix."""
+    return _label_space(spark, root).svd.singular_value_table()
+
+
+def label_nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The five most similar labels of each label in the SVD embedding."""
+    return _label_space(spark, root).nearest()
+
+
+def label_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """HDBSCAN clusters of labels in the SVD embedding; noise kept as -1."""
+    return _label_space(spark, root).clusters()
+
+
+def label_cluster_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Number of label clusters and noise labels."""
+    return labels.cluster_summary(label_clusters(spark, root))
+
+
+def clustered_labels_only(spark: SparkSession, root: str) -> DataFrame:
+    """Labels that belong to a cluster, ordered by cluster."""
+    return labels.drop_noise(label_clusters(spark, root))
+
+
+def label_cluster_style_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The style|genre features each label cluster releases most."""
+    space = _label_space(spark, root)
+    return labels.cluster_style_profile(space.clusters(), space.vectors)

@@ -47,3 +47,38 @@ def shared_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/platterflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED_FLAG = "platterflow.package.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers that run pandas functions.
+
+    Clusters normally ship it with ``--py-files`` or an installed wheel; when
+    the shared folder is local (a local master), the package is zipped there
+    once per session and added with ``addPyFile``.
+    """
+    if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
+        return
+    base = shared_dir(spark)
+    if base.startswith("file:"):
+        base = base[len("file:"):]
+    if "://" in base:
+        spark.conf.set(_SHIPPED_FLAG, "true")
+        return
+    import os
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target_dir = os.path.join(base, "platterflow", f"code-{uuid.uuid4().hex[:12]}")
+    os.makedirs(target_dir, exist_ok=True)
+    archive = os.path.join(target_dir, "platterflow.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_FLAG, "true")
