@@ -16,7 +16,7 @@ from platterflow.functions.lists import zip_shortest
 from platterflow.operators import editions
 from platterflow.operators.attach import capped_credits, label_lists
 from platterflow.clustering import vectors as label_vectors
-from platterflow.plans import catalogue, facts, labels, reports, tempo
+from platterflow.plans import build, catalogue, facts, labels, reports, tempo
 from platterflow.session import work_dir
 from platterflow.sources.stages import save_stage
 from platterflow.sources.tables import Tables
@@ -58,9 +58,14 @@ def _full(t: Tables, compat: bool = False) -> DataFrame:
     return catalogue.releases_full(enriched, runtimes, t("release_label", "release_id", "label_name"))
 
 
+def _saved(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Save a catalogue stage under a fresh work folder and return it read back."""
+    return save_stage(df, f"{work_dir(spark, name)}/{name}")
+
+
 def releases_enriched(spark: SparkSession, root: str) -> DataFrame:
-    """First editions with genre/style lists, one row per credit (1 to 3 credits)."""
-    return _enriched(Tables(spark, root))
+    """First editions with genre/style lists, one row per credit (1 to 3 credits), saved."""
+    return _saved(spark, _enriched(Tables(spark, root)), "releases_enriched")
 
 
 def capped_release_credits(spark: SparkSession, root: str) -> DataFrame:
@@ -82,7 +87,7 @@ def release_label_lists(spark: SparkSession, root: str) -> DataFrame:
 def artists_with_urls(spark: SparkSession, root: str) -> DataFrame:
     """Every artist with its URL list (NULL when it has none)."""
     t = Tables(spark, root)
-    return catalogue.artists_with_urls(t.artist, t("artist_url", "artist_id", "url"))
+    return _saved(spark, catalogue.artists_with_urls(t.artist, t("artist_url", "artist_id", "url")), "artists_with_urls")
 
 
 def track_duration_seconds(spark: SparkSession, root: str) -> DataFrame:
@@ -100,26 +105,28 @@ def rejected_track_durations(spark: SparkSession, root: str) -> DataFrame:
 def release_runtimes(spark: SparkSession, root: str) -> DataFrame:
     """Total valid track seconds per catalogue release."""
     t = Tables(spark, root)
-    return catalogue.release_runtimes(_enriched(t), t("release_track", "release_id", "duration"))
+    return _saved(spark, catalogue.release_runtimes(_enriched(t), t("release_track", "release_id", "duration")), "release_runtimes")
 
 
 def release_runtimes_compat(spark: SparkSession, root: str) -> DataFrame:
     """Runtimes as the original pipeline saved them: multiplied by credit rows."""
     t = Tables(spark, root)
-    return catalogue.release_runtimes(_enriched(t), t("release_track", "release_id", "duration"), compat=True)
+    runtimes = catalogue.release_runtimes(_enriched(t), t("release_track", "release_id", "duration"), compat=True)
+    return _saved(spark, runtimes, "release_runtimes")
 
 
 def release_videos(spark: SparkSession, root: str) -> DataFrame:
     """Nested video list per catalogue release."""
     t = Tables(spark, root)
-    return catalogue.release_videos(_enriched(t), t("release_video", "release_id", "duration", "uri", "title"))
+    videos = catalogue.release_videos(_enriched(t), t("release_video", "release_id", "duration", "uri", "title"))
+    return _saved(spark, videos, "release_videos")
 
 
 def release_videos_compat(spark: SparkSession, root: str) -> DataFrame:
     """Video lists as the original pipeline saved them: repeated per credit, uri/title swapped."""
     t = Tables(spark, root)
     videos = t("release_video", "release_id", "duration", "uri", "title")
-    return catalogue.release_videos(_enriched(t), videos, compat=True)
+    return _saved(spark, catalogue.release_videos(_enriched(t), videos, compat=True), "release_videos")
 
 
 def video_lists_zipped(spark: SparkSession, root: str) -> DataFrame:
@@ -138,22 +145,22 @@ def video_lists_zipped(spark: SparkSession, root: str) -> DataFrame:
 
 def releases_full(spark: SparkSession, root: str) -> DataFrame:
     """Enriched catalogue rows with runtime, distinct labels and label count."""
-    return _full(Tables(spark, root))
+    return _saved(spark, _full(Tables(spark, root)), "releases_full")
 
 
 def releases_full_compat(spark: SparkSession, root: str) -> DataFrame:
     """Enriched catalogue rows with labels and credit-multiplied runtimes."""
-    return _full(Tables(spark, root), compat=True)
+    return _saved(spark, _full(Tables(spark, root), compat=True), "releases_full")
 
 
 def artist_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Per artist: all tags and labels of its catalogue rows and runtime statistics."""
-    return catalogue.artist_rollup(_full(Tables(spark, root)))
+    return _saved(spark, catalogue.artist_rollup(_full(Tables(spark, root))), "artist_rollup")
 
 
 def artist_rollup_compat(spark: SparkSession, root: str) -> DataFrame:
     """Per-artist rollup over the credit-multiplied runtimes."""
-    return catalogue.artist_rollup(_full(Tables(spark, root), compat=True))
+    return _saved(spark, catalogue.artist_rollup(_full(Tables(spark, root), compat=True)), "artist_rollup")
 
 
 def artist_duration_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -397,3 +404,24 @@ def label_cluster_style_profile(spark: SparkSession, root: str) -> DataFrame:
     """The style|genre features each label cluster releases most."""
     space = _label_space(spark, root)
     return labels.cluster_style_profile(space.clusters(), space.vectors)
+
+
+def artist_runtime_median_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based median runtime per artist with at least one runtime."""
+    return catalogue.artist_runtime_median_approx(_full(Tables(spark, root)))
+
+
+# ---------------------------------------------------------------- saved stages
+
+
+def parquet_stage_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Save the enriched catalogue twice at one path (the second replaces the first) and read it back."""
+    path = f"{work_dir(spark, 'stage_roundtrip')}/releases_enriched"
+    enriched = _enriched(Tables(spark, root))
+    save_stage(enriched, path)
+    return save_stage(enriched, path)
+
+
+def catalogue_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build and save the six catalogue tables in order; report their row counts."""
+    return build.build_catalogue(Tables(spark, root), work_dir(spark, "catalogue"))

@@ -174,3 +174,13 @@ def release_tag_lists(release_genre: DataFrame, release_style: DataFrame) -> Dat
         "release_id", empty_if_null("genres").alias("genres"), empty_if_null("styles").alias("styles")
     )
 
+
+
+def artist_runtime_median_approx(full: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Per artist with runtimes: their number and a sketch median (rank error about n/accuracy)."""
+    t = F.col("total_duration_seconds")
+    return (
+        full.where(t.isNotNull())
+        .groupBy("artist_id")
+        .agg(F.count(t).alias("runtimes"), F.percentile_approx(t, 0.5, accuracy).alias("duration_median_approx"))
+    )

@@ -40,3 +40,22 @@ def read_stage(spark: SparkSession, path: str) -> DataFrame:
 
 def stage_done(spark: SparkSession, path: str) -> bool:
     return files.is_committed(spark, path)
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` with ``df`` even when ``df`` reads from it.
+
+    The new rows are written beside it and swapped in by two renames, so
+    readers see either the old or the new committed table.  The previous
+    version stays beside it as ``<path>.previous-<n>``.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    tag = uuid.uuid4().hex[:12]
+    staged = f"{path.rstrip('/')}.next-{tag}"
+    write_parquet(df, staged)
+    if files.exists(spark, path):
+        files.rename(spark, path, f"{path.rstrip('/')}.previous-{tag}")
+    files.rename(spark, staged, path)
+    return read_stage(spark, path)
