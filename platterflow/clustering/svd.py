@@ -72,12 +72,12 @@ def gram_matrix(entries: DataFrame, d: int) -> DataFrame:
     return partials.groupBy("i", "j").agg(F.sum("g").alias("g"))
 
 
-def top_eigenpairs(gram_rows: list, d: int, rank: int) -> tuple[np.ndarray, np.ndarray]:
+def top_eigenpairs(gram_rows: pd.DataFrame, d: int, rank: int) -> tuple[np.ndarray, np.ndarray]:
     """Singular values (descending) and right singular vectors (d x rank) from Gram rows."""
     g = np.zeros((d, d))
-    for r in gram_rows:
-        g[r["i"], r["j"]] = r["g"]
-        g[r["j"], r["i"]] = r["g"]
+    i, j, v = gram_rows["i"].to_numpy(), gram_rows["j"].to_numpy(), gram_rows["g"].to_numpy()
+    g[i, j] = v
+    g[j, i] = v
     eigval, eigvec = np.linalg.eigh(g)
     order = np.argsort(eigval)[::-1][:rank]
     eigval, eigvec = eigval[order], eigvec[:, order]
@@ -107,16 +107,16 @@ class TruncatedSVD:
             self.singular_values = np.zeros(0)
             self.components = np.zeros((self.d, 0))
         else:
-            gram = gram_matrix(self.entries.select("row_key", "feature_idx", "value"), self.d).collect()
+            gram = gram_matrix(self.entries.select("row_key", "feature_idx", "value"), self.d).toArrow().to_pandas()
             self.singular_values, self.components = top_eigenpairs(gram, self.d, self.rank)
-        loadings = [
-            (int(f), int(k + 1), float(self.components[f, k]))
-            for f in range(self.d)
-            for k in range(self.rank)
-        ]
-        self.loadings = spark.createDataFrame(
-            loadings, "feature_idx int, component int, loading double"
-        )
+        feature_ids, component_ids = np.meshgrid(np.arange(self.d), np.arange(self.rank), indexing="ij")
+        loadings = pd.DataFrame({
+            "feature_idx": feature_ids.ravel().astype("int32"),
+            "component": (component_ids.ravel() + 1).astype("int32"),
+            "loading": self.components.ravel(),
+        })
+        spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
+        self.loadings = spark.createDataFrame(loadings, "feature_idx int, component int, loading double")
 
     def singular_value_table(self) -> DataFrame:
         spark = self.entries.sparkSession

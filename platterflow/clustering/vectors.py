@@ -6,13 +6,18 @@ label's row can never be attached to the wrong name.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from platterflow.functions.text import join_key
+from platterflow.session import ship_package
 
 # Separator between style and genre in a feature name.
 FEATURE_SEPARATOR = "|"
+# Column of the NULL feature in the wide table.
+NULL_FEATURE_COLUMN = "null"
 # Widest pivot produced; a wider label-feature table is refused rather than truncated.
 MAX_PIVOT_COLUMNS = 10_000
 
@@ -48,11 +53,34 @@ def feature_index(vectors: DataFrame) -> DataFrame:
 def label_feature_pivot(vectors: DataFrame, max_columns: int = MAX_PIVOT_COLUMNS) -> DataFrame:
     """Wide label x feature table of summed values, 0 where absent.
 
-    The NULL feature becomes a column named ``null``.  The feature list (one
-    entry per distinct feature) is gathered to name the columns.
+    Entries are hash-partitioned by label, so each label's entries sit in
+    one partition, and each partition is pivoted with pandas.  Spark's own
+    pivot would plan one aggregate per feature column.  The NULL feature
+    becomes the column ``null`` (real feature names always hold the
+    separator).  The feature list (one entry per distinct feature) is
+    gathered to name the columns.
     """
-    features = [r["feature"] for r in feature_index(vectors).orderBy("feature_idx").select("feature").collect()]
+    ship_package(vectors.sparkSession)
+    named = F.coalesce(F.col("feature"), F.lit(NULL_FEATURE_COLUMN))
+    features = [r[0] for r in vectors.select(named).distinct().orderBy(named).collect()]
     if len(features) > max_columns:
         raise ValueError(f"{len(features)} features exceed the pivot limit of {max_columns}")
-    wide = vectors.groupBy("label_name").pivot("feature", features).agg(F.sum("value"))
-    return wide.fillna(0)
+    value_type = vectors.schema["value"].dataType
+    schema = T.StructType(
+        [T.StructField("label_name", T.StringType())] + [T.StructField(f, value_type) for f in features]
+    )
+    long = vectors.select("label_name", named.alias("feature"), "value").repartition("label_name")
+    return long.mapInPandas(_pivot_partition(features), schema)
+
+
+def _pivot_partition(features: list[str]):
+    def pivot(batches):
+        parts = [b for b in batches if len(b)]
+        if not parts:
+            return
+        rows = pd.concat(parts, ignore_index=True)
+        wide = rows.pivot_table(index="label_name", columns="feature", values="value", aggfunc="sum", fill_value=0)
+        wide = wide.reindex(columns=features, fill_value=0).reset_index()
+        yield wide[["label_name", *features]]
+
+    return pivot

@@ -352,12 +352,12 @@ def catalogue_input_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _label_space(spark: SparkSession, root: str) -> labels.LabelSpace:
-    return labels.LabelSpace.from_profiles(facts.label_profiles(_profiles(Tables(spark, root))))
+    return labels.LabelSpace.from_profiles(facts.label_profile_counts(_profiles(Tables(spark, root))))
 
 
 def label_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Sparse count vector per label over style|genre features."""
-    return label_vectors.label_feature_vectors(facts.label_profiles(_profiles(Tables(spark, root))))
+    return label_vectors.label_feature_vectors(facts.label_profile_counts(_profiles(Tables(spark, root))))
 
 
 def label_feature_pivot(spark: SparkSession, root: str) -> DataFrame:

@@ -54,7 +54,11 @@ def main_credit_filter(artist: int = COMPILATION_ARTIST) -> Column:
 
 @dataclass(frozen=True)
 class FactInputs:
-    """Child tables of the fact product, already restricted to the chosen releases."""
+    """The fact table's inputs: the chosen release ids and the child tables.
+
+    Children are not pre-filtered; every consumer joins the ids once, in a
+    chain of joins on ``release_id`` that shuffles each input one time.
+    """
 
     ids: DataFrame  # release_id
     styles: DataFrame  # release_id, style
@@ -75,7 +79,7 @@ def fact_inputs(
     trim_outliers: bool = False,
     quantile: float = OUTLIER_QUANTILE,
 ) -> FactInputs:
-    """Restricted child tables for the fact product, with the optional filters applied."""
+    """Inputs of the fact product, with the optional restrictions applied in order."""
     ids = first_editions(releases.select("id", "released", "master_id")).select(F.col("id").alias("release_id"))
     if album_formats:
         if release_format is None:
@@ -86,10 +90,10 @@ def fact_inputs(
         credits = credits.where(main_credit_filter())
     inputs = FactInputs(
         ids=ids,
-        styles=release_style.select("release_id", "style").join(ids, "release_id", "left_semi"),
-        genres=release_genre.select("release_id", "genre").join(ids, "release_id", "left_semi"),
-        credits=credits.select("release_id", "artist_id").join(ids, "release_id", "left_semi"),
-        labels=release_label.select("release_id", "label_name").join(ids, "release_id", "left_semi"),
+        styles=release_style.select("release_id", "style"),
+        genres=release_genre.select("release_id", "genre"),
+        credits=credits.select("release_id", "artist_id"),
+        labels=release_label.select("release_id", "label_name"),
     )
     if trim_outliers:
         inputs = trim_outlier_artists(inputs, quantile)
@@ -115,8 +119,9 @@ def activity_counts(inputs: FactInputs) -> DataFrame:
         .agg(F.count("*").alias("_c"))
     )
     return (
-        c.join(s, "release_id")
+        inputs.ids.join(s, "release_id")
         .join(g, "release_id")
+        .join(c, "release_id")
         .groupBy("artist_id")
         .agg(F.sum(F.col("_c") * F.col("_s") * F.col("_g")).alias("style_genre_count"))
     )
@@ -147,11 +152,12 @@ def trim_outlier_artists(inputs: FactInputs, quantile: float = OUTLIER_QUANTILE)
 def fact_table(inputs: FactInputs) -> DataFrame:
     """The per-release product of style, genre, credit and label rows.
 
-    All four joins are on ``release_id``, so each input is shuffled once and
-    the joins chain on the same partitioning.
+    All joins are on ``release_id``, so each input is shuffled once and the
+    joins chain on the same partitioning.
     """
     return (
-        inputs.styles.join(inputs.genres, "release_id")
+        inputs.ids.join(inputs.styles, "release_id")
+        .join(inputs.genres, "release_id")
         .join(inputs.credits, "release_id")
         .join(inputs.labels, "release_id")
         .select(*FACT_COLUMNS)
@@ -161,7 +167,7 @@ def fact_table(inputs: FactInputs) -> DataFrame:
 def fact_row_count(inputs: FactInputs) -> DataFrame:
     """One row ``rows``: the size of the fact table, from per-release child counts."""
     counts = (
-        _rows_per_release(inputs.styles, "_s")
+        inputs.ids.join(_rows_per_release(inputs.styles, "_s"), "release_id")
         .join(_rows_per_release(inputs.genres, "_g"), "release_id")
         .join(_rows_per_release(inputs.credits, "_c"), "release_id")
         .join(_rows_per_release(inputs.labels, "_l"), "release_id")
@@ -171,6 +177,21 @@ def fact_row_count(inputs: FactInputs) -> DataFrame:
     )
 
 
+def release_summaries(inputs: FactInputs) -> DataFrame:
+    """One row per release that has fact rows: its smallest style and genre and its
+    distinct artists (NULL listed once).  Releases lacking any child table drop out."""
+    style = inputs.styles.groupBy("release_id").agg(F.min("style").alias("style"))
+    genre = inputs.genres.groupBy("release_id").agg(F.min("genre").alias("genre"))
+    artists = inputs.credits.groupBy("release_id").agg(distinct_keeping_nulls("artist_id").alias("artists"))
+    labelled = inputs.labels.select("release_id").distinct()
+    return (
+        inputs.ids.join(style, "release_id")
+        .join(genre, "release_id")
+        .join(artists, "release_id")
+        .join(labelled, "release_id", "left_semi")
+    )
+
+
 def fact_release_ids(inputs: FactInputs) -> DataFrame:
     """Releases that have fact rows: at least one row in each of the four child tables."""
     ids = inputs.ids
@@ -179,20 +200,20 @@ def fact_release_ids(inputs: FactInputs) -> DataFrame:
     return ids
 
 
-def real_label_pairs(inputs: FactInputs, prefix: str = NO_LABEL_PREFIX) -> DataFrame:
+def real_label_pairs(inputs: FactInputs, fact_ids: DataFrame | None = None, prefix: str = NO_LABEL_PREFIX) -> DataFrame:
     """Distinct (release_id, label_name) of fact rows with a real label (not NULL, no prefix)."""
+    fact_ids = fact_release_ids(inputs) if fact_ids is None else fact_ids
     labels = inputs.labels.where(F.col("label_name").isNotNull() & ~F.col("label_name").startswith(prefix))
-    return labels.join(fact_release_ids(inputs), "release_id", "left_semi").distinct()
+    return labels.join(fact_ids, "release_id", "left_semi").distinct()
+
+
+def _frequent(pairs: DataFrame, min_releases: int) -> DataFrame:
+    return pairs.groupBy("label_name").agg(F.count("*").alias("releases")).where(F.col("releases") > min_releases)
 
 
 def frequent_labels(inputs: FactInputs, min_releases: int = MIN_LABEL_RELEASES) -> DataFrame:
     """Real labels with more than ``min_releases`` distinct releases in the fact table."""
-    return (
-        real_label_pairs(inputs)
-        .groupBy("label_name")
-        .agg(F.count("*").alias("releases"))
-        .where(F.col("releases") > min_releases)
-    )
+    return _frequent(real_label_pairs(inputs), min_releases)
 
 
 def release_profiles(inputs: FactInputs, min_releases: int = MIN_LABEL_RELEASES) -> DataFrame:
@@ -202,29 +223,23 @@ def release_profiles(inputs: FactInputs, min_releases: int = MIN_LABEL_RELEASES)
     Every combination of a release's child rows is a fact row, so the smallest
     style, genre and frequent label are together one of its rows.
     """
-    pairs = real_label_pairs(inputs)
-    frequent = frequent_labels(inputs, min_releases).select("label_name")
+    summaries = release_summaries(inputs)
+    pairs = real_label_pairs(inputs, summaries.select("release_id"))
+    frequent = _frequent(pairs, min_releases).select("label_name")
     label = pairs.join(frequent, "label_name", "left_semi").groupBy("release_id").agg(
         F.min("label_name").alias("label_name")
     )
-    style = inputs.styles.groupBy("release_id").agg(F.min("style").alias("style"))
-    genre = inputs.genres.groupBy("release_id").agg(F.min("genre").alias("genre"))
-    artists = inputs.credits.groupBy("release_id").agg(distinct_keeping_nulls("artist_id").alias("artists"))
-    return (
-        label.join(style, "release_id")
-        .join(genre, "release_id")
-        .join(artists, "release_id")
-        .select("release_id", "style", "genre", "label_name", "artists")
-    )
+    return summaries.join(label, "release_id").select("release_id", "style", "genre", "label_name", "artists")
+
+
+def label_profile_counts(profiles: DataFrame) -> DataFrame:
+    """Releases per (label, style, genre) of the release profiles, unordered."""
+    return profiles.groupBy("label_name", "style", "genre").agg(F.count("*").alias("count"))
 
 
 def label_profiles(profiles: DataFrame) -> DataFrame:
     """Releases per (label, style, genre), ranked by count descending."""
-    return (
-        profiles.groupBy("label_name", "style", "genre")
-        .agg(F.count("*").alias("count"))
-        .orderBy(F.desc("count"), "label_name", "style", "genre")
-    )
+    return label_profile_counts(profiles).orderBy(F.desc("count"), "label_name", "style", "genre")
 
 
 def artists_per_style_genre(profiles: DataFrame) -> DataFrame:
@@ -239,10 +254,10 @@ def artists_per_style_genre(profiles: DataFrame) -> DataFrame:
 
 def _style_genre_artist_rows(inputs: FactInputs) -> DataFrame:
     ids = fact_release_ids(inputs)
-    styles = inputs.styles.where(F.col("style").isNotNull()).join(ids, "release_id", "left_semi").distinct()
+    styles = inputs.styles.where(F.col("style").isNotNull()).distinct()
     genres = inputs.genres.where(F.col("genre").isNotNull()).distinct()
     artists = inputs.credits.where(F.col("artist_id").isNotNull()).distinct()
-    return styles.join(genres, "release_id").join(artists, "release_id", "left")
+    return ids.join(styles, "release_id").join(genres, "release_id").join(artists, "release_id", "left")
 
 
 def style_genre_reach(inputs: FactInputs) -> DataFrame:
