@@ -53,9 +53,12 @@ def _enriched(t: Tables) -> DataFrame:
 
 
 def _full(t: Tables, compat: bool = False) -> DataFrame:
-    enriched = _enriched(t)
-    runtimes = catalogue.release_runtimes(enriched, t("release_track", "release_id", "duration"), compat=compat)
-    return catalogue.releases_full(enriched, runtimes, t("release_label", "release_id", "label_name"))
+    return catalogue.releases_full_from_tracks(
+        _enriched(t),
+        t("release_track", "release_id", "duration"),
+        t("release_label", "release_id", "label_name"),
+        compat=compat,
+    )
 
 
 def _saved(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:

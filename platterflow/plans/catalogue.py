@@ -133,6 +133,23 @@ def releases_full(enriched: DataFrame, runtimes: DataFrame, release_label: DataF
     )
 
 
+def releases_full_from_tracks(
+    enriched: DataFrame, release_track: DataFrame, release_label: DataFrame, compat: bool = False
+) -> DataFrame:
+    """``releases_full`` straight from the track table.
+
+    The left join onto the enriched rows already keeps only catalogue
+    releases, so runtimes need no separate restriction; with ``compat`` the
+    runtime is multiplied by the row's credit count, as the saved runtimes are.
+    """
+    out = releases_full(enriched, runtime_totals(release_track), release_label)
+    if compat:
+        out = out.withColumn(
+            "total_duration_seconds", F.col("total_duration_seconds") * F.col("artists_in_album")
+        )
+    return out
+
+
 def runtime_stats(value: str = "total_duration_seconds") -> list:
     """Mean, exact median and sum (0.0 when all NULL) of a runtime column.
 
