@@ -428,3 +428,9 @@ def parquet_stage_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 def catalogue_build(spark: SparkSession, root: str) -> DataFrame:
     """Build and save the six catalogue tables in order; report their row counts."""
     return build.build_catalogue(Tables(spark, root), work_dir(spark, "catalogue"))
+
+
+def release_format_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each format medium among first editions, per decade of release."""
+    t = Tables(spark, root)
+    return reports.release_format_mix(dedup_releases(spark, root), t("release_format", "release_id", "name"))

@@ -130,3 +130,16 @@ def catalogue_input_audit(tables) -> DataFrame:
     for a in audits[1:]:
         out = out.unionByName(a)
     return out
+
+
+def release_format_mix(first_editions: DataFrame, release_format: DataFrame) -> DataFrame:
+    """Per decade of release and format medium: first editions issued on that medium and
+    their share of the decade's first editions.  A release counts once per distinct medium;
+    a NULL medium is a group, and releases without format rows are not counted."""
+    media = release_format.select(F.col("release_id").alias("id"), F.col("name").alias("medium")).distinct()
+    releases = first_editions.select("id", decade().alias("decade"))
+    per_decade = releases.groupBy("decade").agg(F.count("*").alias("_decade_releases"))
+    counts = releases.join(media, "id").groupBy("decade", "medium").agg(F.count("*").alias("releases"))
+    return counts.join(per_decade, counts["decade"].eqNullSafe(per_decade["decade"])).select(
+        counts["decade"], "medium", "releases", (F.col("releases") / F.col("_decade_releases")).alias("share")
+    )
