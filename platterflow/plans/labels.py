@@ -17,6 +17,7 @@ from platterflow.clustering.hdbscan import NOISE, hdbscan
 from platterflow.clustering.neighbours import k_nearest
 from platterflow.clustering.svd import DEFAULT_RANK, TruncatedSVD, embedding_vectors
 from platterflow.clustering.vectors import l2_normalize, label_feature_vectors
+from platterflow.session import shared_dir
 
 MIN_CLUSTER_SIZE = 5
 NEIGHBOURS = 5
@@ -32,6 +33,7 @@ class LabelSpace:
 
     @classmethod
     def from_profiles(cls, label_profiles: DataFrame, rank: int = DEFAULT_RANK) -> LabelSpace:
+        shared_dir(label_profiles.sparkSession)
         vectors = label_feature_vectors(label_profiles).checkpoint()
         normalized = l2_normalize(vectors)
         return cls(vectors, normalized, TruncatedSVD(normalized, rank=rank))
