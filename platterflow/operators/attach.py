@@ -6,7 +6,7 @@ so the join never multiplies parent rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platterflow.functions.lists import (
@@ -49,12 +49,15 @@ def label_lists(release_label: DataFrame) -> DataFrame:
 def capped_credits(release_artist: DataFrame, max_credits: int = 3) -> DataFrame:
     """Credit rows of releases with at most ``max_credits`` rows, with ``artists_in_album``.
 
-    Every row counts: extra credits, NULL artists and repeats.  A window over
-    ``release_id`` counts in the same shuffle that later feeds the join on it.
+    Every row counts: extra credits, NULL artists and repeats.  The count is a
+    map-side combined aggregate, so even a release with a huge credit list
+    ships one partial count per task; joining it back is a plain equi-join
+    that adaptive execution can split if one release is very large.
     """
-    per_release = Window.partitionBy("release_id")
-    return (
-        release_artist.select("release_id", "artist_id")
-        .withColumn("artists_in_album", F.count(F.lit(1)).over(per_release))
+    credits = release_artist.select("release_id", "artist_id")
+    counts = (
+        credits.groupBy("release_id")
+        .agg(F.count("*").alias("artists_in_album"))
         .where(F.col("artists_in_album") <= max_credits)
     )
+    return credits.join(counts, "release_id")
