@@ -164,11 +164,16 @@ def runtime_stats(value: str = "total_duration_seconds") -> list:
     ]
 
 
-def artist_rollup(full: DataFrame) -> DataFrame:
+def artist_rollup(full: DataFrame, exclude_artists: list[int] | None = None) -> DataFrame:
     """Per artist (NULL is a group): all genres, styles and labels, runtime stats, row count.
 
     Lists keep duplicates and drop NULL elements; list order is not defined.
+    Each artist's lists form one row, so a placeholder artist credited on a
+    large share of the catalogue makes one very large row; ``exclude_artists``
+    leaves such ids out when their rollup is not wanted.
     """
+    if exclude_artists:
+        full = full.where(~F.col("artist_id").isin(exclude_artists) | F.col("artist_id").isNull())
     return full.groupBy("artist_id").agg(
         F.array_compact(F.flatten(F.collect_list("genres"))).alias("genres"),
         F.array_compact(F.flatten(F.collect_list("styles"))).alias("styles"),
