@@ -243,32 +243,31 @@ def condense_and_select(
         for c in range(1, k):
             stability[parents[c]] += (birth_arr[c] - birth_arr[parents[c]]) * subtree_points[c]
     stability = np.nan_to_num(stability, nan=0.0)
-    selected = np.zeros(k, bool)
+    # Excess of mass, bottom-up: a cluster is chosen when its own stability is at least
+    # the best its descendants can offer.  Children have larger ids than their parents,
+    # so a reverse sweep sees every child first.
+    chosen = np.zeros(k, bool)
     best = stability.copy()
-    # Children have larger ids than their parents, so a reverse sweep is bottom-up.
     for c in range(k - 1, -1, -1):
-        if c == 0 and not allow_single_cluster and children[0]:
-            break
         kids = children[c]
         below = sum(best[x] for x in kids)
         if not kids or best[c] >= below:
-            selected[c] = True
-            todo = list(kids)
-            while todo:
-                x = todo.pop()
-                selected[x] = False
-                todo.extend(children[x])
+            chosen[c] = True
         else:
             best[c] = below
-    if not allow_single_cluster and not children[0]:
-        selected[0] = False
-    # Each point belongs to its nearest selected ancestor cluster.
+    if not allow_single_cluster:
+        chosen[0] = False
+    # Top-down: a chosen cluster is selected unless an ancestor was chosen.
+    blocked = np.zeros(k, bool)
+    selected = np.zeros(k, bool)
     owner = np.full(k, -1)
     for c in range(k):
-        p = c
-        while p != -1 and not selected[p]:
-            p = parents[p]
-        owner[c] = p
+        p = parents[c]
+        if p >= 0:
+            blocked[c] = blocked[p] or chosen[p]
+        selected[c] = chosen[c] and not blocked[c]
+        # Each cluster's points belong to its nearest selected ancestor (or itself).
+        owner[c] = c if selected[c] else (owner[p] if p >= 0 else -1)
     point_owner = owner[point_cluster]
     if selected[0]:
         root_lambdas = [point_lambda[p] for p in range(n) if point_cluster[p] == 0]
