@@ -112,7 +112,7 @@ def release_runtimes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def release_runtimes_compat(spark: SparkSession, root: str) -> DataFrame:
-    """Runtimes as the original pipeline saved them: multiplied by credit rows."""
+    """Runtimes in the legacy layout: multiplied by the release's credit rows."""
     t = Tables(spark, root)
     runtimes = catalogue.release_runtimes(_enriched(t), t("release_track", "release_id", "duration"), compat=True)
     return _saved(spark, runtimes, "release_runtimes")
@@ -126,7 +126,7 @@ def release_videos(spark: SparkSession, root: str) -> DataFrame:
 
 
 def release_videos_compat(spark: SparkSession, root: str) -> DataFrame:
-    """Video lists as the original pipeline saved them: repeated per credit, uri/title swapped."""
+    """Video lists in the legacy layout: repeated per credit, uri and title swapped."""
     t = Tables(spark, root)
     videos = t("release_video", "release_id", "duration", "uri", "title")
     return _saved(spark, catalogue.release_videos(_enriched(t), videos, compat=True), "release_videos")

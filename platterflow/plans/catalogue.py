@@ -10,9 +10,10 @@ Stages, each a DataFrame function:
 5. ``releases_full``: stage 1 with runtime and distinct labels.
 6. ``artist_rollup``: tags, labels and runtime statistics per artist.
 
-``compat=True`` reproduces the saved output of the original pipeline, which
-joined child rows to a per-credit id list (multiplying runtimes and videos by
-the number of credits) and swapped the ``uri`` and ``title`` fields of videos.
+``compat=True`` reproduces the legacy layout of the saved tables, for readers
+that still depend on it: child rows joined to a per-credit id list (runtimes
+and videos multiplied by the number of credits) and the ``uri`` and ``title``
+fields of videos swapped.
 """
 
 from __future__ import annotations
@@ -105,8 +106,8 @@ def runtime_totals(release_track: DataFrame) -> DataFrame:
 def release_runtimes(enriched: DataFrame, release_track: DataFrame, compat: bool = False) -> DataFrame:
     """Total valid track seconds per catalogue release with at least one valid track.
 
-    With ``compat`` the total is multiplied by the release's credit rows, as the
-    original pipeline's per-credit join did.
+    With ``compat`` the total is multiplied by the release's credit rows, as in
+    the legacy layout.
     """
     ids = catalogue_ids(enriched)
     tracks = release_track.select("release_id", "duration").join(ids.select("release_id"), "release_id", "left_semi")
