@@ -13,6 +13,11 @@ For an n x d matrix X held as (key, feature_idx, value) rows:
 
 Singular values are the square roots of the eigenvalues.  Each component's
 sign is fixed so its largest-magnitude loading is positive.
+
+Above ``ARPACK_ABOVE`` features the d x d matrix would be too large for the
+driver; the fit then uses Spark MLlib's ``RowMatrix.computeSVD``, whose ARPACK
+iterations multiply by XᵀX in distributed passes and keep only d x k numbers
+on the driver.
 """
 
 from __future__ import annotations
@@ -29,6 +34,8 @@ from platterflow.clustering.vectors import feature_index
 from platterflow.session import ship_package
 
 DEFAULT_RANK = 50
+# Feature count above which the Gram matrix is not formed on the driver.
+ARPACK_ABOVE = 5000
 # Eigenvalues below this fraction of the largest are numerical zeros.
 ZERO_EIGEN_RATIO = 1e-12
 # Rows per dense block while accumulating a partition's Gram matrix.
@@ -72,6 +79,40 @@ def gram_matrix(entries: DataFrame, d: int) -> DataFrame:
     return partials.groupBy("i", "j").agg(F.sum("g").alias("g"))
 
 
+def _fix_signs(vectors: np.ndarray) -> np.ndarray:
+    signs = np.sign(vectors[np.argmax(np.abs(vectors), axis=0), np.arange(vectors.shape[1])])
+    signs[signs == 0] = 1.0
+    return vectors * signs
+
+
+def _sparse_row(d: int):
+    def build(entries):
+        from pyspark.mllib.linalg import Vectors
+
+        pairs = {}
+        for e in entries:
+            pairs[e["feature_idx"]] = pairs.get(e["feature_idx"], 0.0) + e["value"]
+        return Vectors.sparse(d, sorted(pairs.items()))
+
+    return build
+
+
+def arpack_svd(entries: DataFrame, d: int, rank: int) -> tuple[np.ndarray, np.ndarray]:
+    """Top singular values and right singular vectors with MLlib's distributed ARPACK solver."""
+    from pyspark.mllib.linalg.distributed import RowMatrix
+
+    rows = entries.groupBy("row_key").agg(F.collect_list(F.struct("feature_idx", "value")).alias("e"))
+    build = _sparse_row(d)
+    matrix = RowMatrix(rows.rdd.map(lambda r: build(r["e"])))
+    result = matrix.computeSVD(rank, computeU=False)
+    values = np.zeros(rank)
+    found = result.s.toArray()
+    values[: len(found)] = found
+    vectors = np.zeros((d, rank))
+    vectors[:, : len(found)] = result.V.toArray()
+    return values, _fix_signs(vectors)
+
+
 def top_eigenpairs(gram_rows: pd.DataFrame, d: int, rank: int) -> tuple[np.ndarray, np.ndarray]:
     """Singular values (descending) and right singular vectors (d x rank) from Gram rows."""
     g = np.zeros((d, d))
@@ -83,15 +124,15 @@ def top_eigenpairs(gram_rows: pd.DataFrame, d: int, rank: int) -> tuple[np.ndarr
     eigval, eigvec = eigval[order], eigvec[:, order]
     top = eigval[0] if len(eigval) else 0.0
     eigval = np.where(eigval > top * ZERO_EIGEN_RATIO, eigval, 0.0)
-    signs = np.sign(eigvec[np.argmax(np.abs(eigvec), axis=0), np.arange(eigvec.shape[1])])
-    signs[signs == 0] = 1.0
-    return np.sqrt(eigval), eigvec * signs
+    return np.sqrt(eigval), _fix_signs(eigvec)
 
 
 class TruncatedSVD:
     """Fit on a long (key, feature, value) table; exposes singular values and the embedding."""
 
-    def __init__(self, vectors: DataFrame, key: str = "label_name", rank: int = DEFAULT_RANK):
+    def __init__(
+        self, vectors: DataFrame, key: str = "label_name", rank: int = DEFAULT_RANK, method: str = "auto"
+    ):
         spark: SparkSession = vectors.sparkSession
         ship_package(spark)
         self.key = key
@@ -106,6 +147,8 @@ class TruncatedSVD:
         if self.rank == 0:
             self.singular_values = np.zeros(0)
             self.components = np.zeros((self.d, 0))
+        elif method == "arpack" or (method == "auto" and self.d > ARPACK_ABOVE):
+            self.singular_values, self.components = arpack_svd(self.entries, self.d, self.rank)
         else:
             gram = gram_matrix(self.entries.select("row_key", "feature_idx", "value"), self.d).toArrow().to_pandas()
             self.singular_values, self.components = top_eigenpairs(gram, self.d, self.rank)

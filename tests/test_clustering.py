@@ -155,3 +155,16 @@ def test_feature_vectors_sum_to_profiled_releases(spark, sf01):
     sums = {r[0]: r[1] for r in vectors.groupBy("label_name").agg(F.sum("value")).collect()}
     counts = {r[0]: r[1] for r in profiles.groupBy("label_name").count().collect()}
     assert sums == counts
+
+
+def test_distributed_solver_matches_numpy(spark, sf01):
+    normalized = jobs.label_vectors_normalized(spark, sf01)
+    keys, x = dense(normalized)
+    svd = TruncatedSVD(normalized, rank=10, method="arpack")
+    want = np.linalg.svd(x, compute_uv=False)[:10]
+    np.testing.assert_allclose(svd.singular_values, want, rtol=1e-6)
+    emb = svd.embedding().toPandas().pivot(index="label_name", columns="component", values="value").loc[keys]
+    _, _, vt = np.linalg.svd(x, full_matrices=False)
+    proj = x @ vt[:10].T
+    got_d = pairwise_distances(emb.to_numpy(), emb.to_numpy())
+    np.testing.assert_allclose(got_d, pairwise_distances(proj, proj), rtol=1e-5, atol=1e-7)
