@@ -21,6 +21,7 @@ from platterflow.session import shared_dir
 DEFAULT_RSD = 0.01
 EXACT_BELOW = 200
 BROADCAST_KEYS = 1_000_000
+SALTS = 16
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str], suffix: str):
@@ -41,10 +42,16 @@ def hybrid_distinct_count(
     estimates = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est")).checkpoint()
     small = estimates.where(F.col("_est") <= exact_below).select(*[F.col(k).alias(f"{k}_s") for k in keys])
     n_small = small.count()
-    if n_small <= broadcast_keys:
-        small = F.broadcast(small)
     rows = df.select(*keys, value).where(F.col(value).isNotNull())
-    picked = rows.join(small, _null_safe_on(rows, small, keys, "_s"), "left_semi")
+    if n_small <= broadcast_keys:
+        picked = rows.join(F.broadcast(small), _null_safe_on(rows, small, keys, "_s"), "left_semi")
+    else:
+        # Hot keys are never small, but their rows still travel to the join: salt them.
+        salt = F.pmod(F.xxhash64(F.col(value)), F.lit(SALTS)).cast("int")
+        salted_small = small.select("*", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt_s"))
+        salted_rows = rows.withColumn("_salt", salt)
+        cond = _null_safe_on(salted_rows, salted_small, keys, "_s") & (salted_rows["_salt"] == salted_small["_salt_s"])
+        picked = salted_rows.join(salted_small, cond, "left_semi").drop("_salt")
     exact = picked.distinct().groupBy(*keys).agg(F.count("*").alias("_exact"))
     exact = exact.select(*[F.col(k).alias(f"{k}_s") for k in keys], "_exact")
     joined = estimates.join(exact, _null_safe_on(estimates, exact, keys, "_s"), "left")

@@ -24,6 +24,7 @@ from platterflow.functions.lists import count_distinct_keeping_null, distinct_ke
 from platterflow.operators.distinct_counts import DEFAULT_RSD, hybrid_distinct_count
 from platterflow.operators.editions import first_editions
 from platterflow.operators.quantiles import approx_quantile, nearest_rank_quantile
+from platterflow.operators.skew import salted_semi_join
 from platterflow.session import shared_dir
 
 # Artist id of the "Various" placeholder credited on compilations.
@@ -148,7 +149,9 @@ def trim_outlier_artists(inputs: FactInputs, quantile: float = OUTLIER_QUANTILE)
     counts = activity_counts(inputs)
     threshold = nearest_rank_quantile(counts, "style_genre_count", quantile).select("q").scalar()
     kept = counts.where(F.col("style_genre_count") < threshold).select("artist_id")
-    return replace(inputs, credits=inputs.credits.join(kept, "artist_id", "left_semi").select("release_id", "artist_id"))
+    # The placeholder artist is credited on a large share of releases: salt its rows.
+    credits = salted_semi_join(inputs.credits, kept, "artist_id", salt_from="release_id")
+    return replace(inputs, credits=credits.select("release_id", "artist_id"))
 
 
 def fact_table(inputs: FactInputs) -> DataFrame:
@@ -228,7 +231,8 @@ def release_profiles(inputs: FactInputs, min_releases: int = MIN_LABEL_RELEASES)
     summaries = release_summaries(inputs)
     pairs = real_label_pairs(inputs, summaries.select("release_id"))
     frequent = _frequent(pairs, min_releases).select("label_name")
-    label = pairs.join(frequent, "label_name", "left_semi").groupBy("release_id").agg(
+    # Large labels hold many releases: salt their rows for the label-keyed semi join.
+    label = salted_semi_join(pairs, frequent, "label_name", salt_from="release_id").groupBy("release_id").agg(
         F.min("label_name").alias("label_name")
     )
     return summaries.join(label, "release_id").select("release_id", "style", "genre", "label_name", "artists")
