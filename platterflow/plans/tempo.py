@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platterflow.functions.text import split_pair, trim_unicode
+from platterflow.operators.skew import salted_semi_join
 
 
 def tempo_by_style(tempo: DataFrame, key: str = "style_genre") -> DataFrame:
@@ -51,16 +52,15 @@ def tempo_style_release_counts(
             F.avg("estimated_natural_sound_pct").alias("estimated_natural_sound_pct"),
         )
     )
-    genres = (
-        release_genre.join(first_edition_ids, "release_id", "left_semi")
-        .join(pairs.select("genre").distinct(), "genre", "left_semi")
-        .distinct()
-    )
-    styles = (
-        release_style.join(first_edition_ids, "release_id", "left_semi")
-        .join(pairs.select("style").distinct(), "style", "left_semi")
-        .distinct()
-    )
+    # A handful of genres cover most releases, so the tag-keyed semi joins are salted.
+    genres = salted_semi_join(
+        release_genre.join(first_edition_ids, "release_id", "left_semi"),
+        pairs.select("genre").distinct(), "genre", salt_from="release_id",
+    ).distinct()
+    styles = salted_semi_join(
+        release_style.join(first_edition_ids, "release_id", "left_semi"),
+        pairs.select("style").distinct(), "style", salt_from="release_id",
+    ).distinct()
     counts = genres.join(styles, "release_id").groupBy("genre", "style").agg(F.count("*").alias("releases"))
     return pairs.join(counts, ["genre", "style"], "left").select(
         "genre",
