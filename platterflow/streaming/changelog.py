@@ -45,3 +45,18 @@ def read_change_log(spark, path: str, schema: str) -> DataFrame:
     if not files.exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path)
+
+
+def publish(result: DataFrame, table_path: str) -> DataFrame:
+    """Materialise a folded stream result as a plain Parquet table, swapped in whole.
+
+    Readers that want a table rather than the change log read ``table_path``;
+    running it again after more batches replaces the table with the newer state.
+    """
+    from platterflow.sources import files
+    from platterflow.sources.stages import read_stage, replace_table, write_parquet
+
+    if files.exists(result.sparkSession, table_path):
+        return replace_table(result, table_path)
+    write_parquet(result, table_path)
+    return read_stage(result.sparkSession, table_path)

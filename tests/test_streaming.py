@@ -2,6 +2,7 @@
 
 from platterflow.schemas import SCHEMAS
 from platterflow.streaming import first_editions, label_counts, track_runtimes
+from platterflow.streaming.changelog import publish
 
 
 def _arrive(spark, folder, name, rows, schema):
@@ -26,6 +27,9 @@ def test_late_earlier_edition_replaces_first_edition(spark, tmp_path):
                               (6, "t6", "1990", "X", None, None)], schema)
     _run(spark, "releases", src, out, cp, first_editions.start)
     assert sorted(r.id for r in first_editions.read(spark, out).collect()) == [2, 3, 4]
+    table = str(tmp_path / "first_editions")
+    publish(first_editions.read(spark, out), table)
+    assert sorted(r.id for r in publish(first_editions.read(spark, out), table).collect()) == [2, 3, 4]
 
 
 def test_label_counts_count_repeats_once_across_batches(spark, tmp_path):
