@@ -168,3 +168,19 @@ def test_distributed_solver_matches_numpy(spark, sf01):
     proj = x @ vt[:10].T
     got_d = pairwise_distances(emb.to_numpy(), emb.to_numpy())
     np.testing.assert_allclose(got_d, pairwise_distances(proj, proj), rtol=1e-5, atol=1e-7)
+
+
+def test_cluster_style_profile_laws(spark, sf01):
+    profile = jobs.label_cluster_style_profile(spark, sf01).toPandas()
+    clusters = jobs.label_clusters(spark, sf01).toPandas()
+    assert set(profile["cluster"]) == set(clusters["cluster"])
+    for cluster, grp in profile.groupby("cluster"):
+        assert abs(grp["share"].sum() - 1.0) < 1e-9
+        ranks = sorted(grp["rank"].unique())
+        assert ranks == list(range(1, len(ranks) + 1))
+        top = grp.loc[grp["rank"] == 1, "releases"]
+        assert (top == grp["releases"].max()).all()
+        assert grp["labels"].max() <= (clusters["cluster"] == cluster).sum()
+    summary = jobs.label_cluster_summary(spark, sf01).first()
+    assert summary.noise == (clusters["cluster"] == -1).sum()
+    assert summary.clusters == clusters.loc[clusters["cluster"] >= 0, "cluster"].nunique()
