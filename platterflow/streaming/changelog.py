@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COLUMN = "batch_id"
@@ -38,13 +39,67 @@ def start_append(
     return writer.start()
 
 
+SNAPSHOT_SUFFIX = ".snapshots"
+
+
+def _latest_snapshot(spark, path: str) -> int | None:
+    from platterflow.sources import files
+
+    folder = f"{path.rstrip('/')}{SNAPSHOT_SUFFIX}"
+    done = [
+        int(n.split("=", 1)[1])
+        for n in files.list_names(spark, folder)
+        if n.startswith("upto=") and files.is_committed(spark, f"{folder}/{n}")
+    ]
+    return max(done) if done else None
+
+
 def read_change_log(spark, path: str, schema: str) -> DataFrame:
-    """All logged rows (an empty table when nothing was logged yet)."""
+    """Logged rows since the latest snapshot, plus the snapshot's folded rows.
+
+    Batch folders at or below the snapshot's batch id are pruned by the
+    partition filter and never read.  Empty when nothing was logged yet.
+    """
     from platterflow.sources import files
 
-    if not files.exists(spark, path):
+    base = path.rstrip("/")
+    if not files.exists(spark, base):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
+    log = spark.read.parquet(base)
+    columns = [c for c in log.columns if c != BATCH_COLUMN]
+    upto = _latest_snapshot(spark, base)
+    if upto is None:
+        return log.select(*columns)
+    snapshot = spark.read.parquet(f"{base}{SNAPSHOT_SUFFIX}/upto={upto}")
+    return snapshot.select(*columns).unionByName(log.where(F.col(BATCH_COLUMN) > upto).select(*columns))
+
+
+def compact(spark, path: str, fold) -> None:
+    """Write the folded log up to its newest batch as a snapshot that later reads start from.
+
+    ``fold`` must be idempotent (fold of a fold, plus newer rows, gives the
+    same result), as the min/max/total folds of the streaming jobs are.
+    Older batch folders are left in place and simply no longer read.
+    """
+    from platterflow.sources import files
+    from platterflow.sources.stages import write_parquet
+
+    base = path.rstrip("/")
+    if not files.exists(spark, base):
+        return
+    batches = [int(n.split("=", 1)[1]) for n in files.list_names(spark, base) if n.startswith(f"{BATCH_COLUMN}=")]
+    if not batches:
+        return
+    upto = max(batches)
+    known = _latest_snapshot(spark, base)
+    log = spark.read.parquet(base).where(F.col(BATCH_COLUMN) <= upto)
+    columns = [c for c in log.columns if c != BATCH_COLUMN]
+    if known is not None:
+        snap = spark.read.parquet(f"{base}{SNAPSHOT_SUFFIX}/upto={known}").select(*columns)
+        rows = snap.unionByName(log.where(F.col(BATCH_COLUMN) > known).select(*columns))
+    else:
+        rows = log.select(*columns)
+    write_parquet(fold(rows), f"{base}{SNAPSHOT_SUFFIX}/upto={upto}")
 
 
 def publish(result: DataFrame, table_path: str) -> DataFrame:

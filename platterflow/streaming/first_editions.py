@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from platterflow.operators.editions import NO_MASTER, edition_order
+from platterflow.streaming import changelog
 from platterflow.streaming.changelog import read_change_log, start_append, start_change_log
 
 COLUMNS = ["id", "title", "released", "country", "master_id"]
@@ -33,15 +34,26 @@ def start(releases: DataFrame, out_dir: str, checkpoint_dir: str, available_now:
     return [masterless, mastered]
 
 
+_LOG_SCHEMA = (
+    "master_id bigint, best struct<_null_rank:boolean,_released:string,_id:bigint,"
+    "id:bigint,title:string,released:string,country:string>"
+)
+
+
+def _fold(log: DataFrame) -> DataFrame:
+    return log.groupBy("master_id").agg(F.min("best").alias("best"))
+
+
+def compact(spark: SparkSession, out_dir: str) -> None:
+    """Snapshot the per-master log so later reads skip the batches folded so far."""
+    changelog.compact(spark, f"{out_dir.rstrip('/')}/mastered", _fold)
+
+
 def read(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current first-edition table: masterless rows plus the latest first edition per master."""
     out = out_dir.rstrip("/")
     masterless = read_change_log(spark, f"{out}/masterless", ", ".join(f"{c} {t}" for c, t in [
         ("id", "bigint"), ("title", "string"), ("released", "string"), ("country", "string"), ("master_id", "bigint")]))
-    log = read_change_log(
-        spark, f"{out}/mastered",
-        "master_id bigint, best struct<_null_rank:boolean,_released:string,_id:bigint,id:bigint,title:string,released:string,country:string>",
-    )
-    latest = log.groupBy("master_id").agg(F.min("best").alias("best"))
+    latest = _fold(read_change_log(spark, f"{out}/mastered", _LOG_SCHEMA))
     mastered = latest.select(*[F.col("master_id") if c == "master_id" else F.col("best")[c].alias(c) for c in COLUMNS])
     return masterless.select(*COLUMNS).unionByName(mastered)

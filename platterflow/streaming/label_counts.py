@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from platterflow.streaming import changelog
 from platterflow.streaming.changelog import read_change_log, start_change_log
 
 
@@ -21,6 +22,15 @@ def start(labels: DataFrame, out_dir: str, checkpoint_dir: str, available_now: b
     return start_change_log(counts, f"{out_dir.rstrip('/')}/counts", checkpoint_dir, available_now=available_now)
 
 
-def read(spark: SparkSession, out_dir: str) -> DataFrame:
-    log = read_change_log(spark, f"{out_dir.rstrip('/')}/counts", "label_name string, releases bigint")
+def _fold(log: DataFrame) -> DataFrame:
     return log.groupBy("label_name").agg(F.max("releases").alias("releases"))
+
+
+def compact(spark: SparkSession, out_dir: str) -> None:
+    """Snapshot the per-label counts so later reads skip the batches folded so far."""
+    changelog.compact(spark, f"{out_dir.rstrip('/')}/counts", _fold)
+
+
+def read(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current distinct-release count per label."""
+    return _fold(read_change_log(spark, f"{out_dir.rstrip('/')}/counts", "label_name string, releases bigint"))

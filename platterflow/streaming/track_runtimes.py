@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from platterflow.functions.durations import duration_reject_reason, duration_seconds
+from platterflow.streaming import changelog
 from platterflow.streaming.changelog import read_change_log, start_append, start_change_log
 
 
@@ -30,10 +31,18 @@ def start(tracks: DataFrame, out_dir: str, checkpoint_dir: str, available_now: b
     return [quarantine, runtime]
 
 
+def _fold(log: DataFrame) -> DataFrame:
+    return log.groupBy("release_id").agg(F.max("total_duration_seconds").alias("total_duration_seconds"))
+
+
+def compact(spark: SparkSession, out_dir: str) -> None:
+    """Snapshot the per-release totals so later reads skip the batches folded so far."""
+    changelog.compact(spark, f"{out_dir.rstrip('/')}/totals", _fold)
+
+
 def read(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current total per release with at least one valid track."""
-    log = read_change_log(spark, f"{out_dir.rstrip('/')}/totals", "release_id bigint, total_duration_seconds double")
-    return log.groupBy("release_id").agg(F.max("total_duration_seconds").alias("total_duration_seconds"))
+    return _fold(read_change_log(spark, f"{out_dir.rstrip('/')}/totals", "release_id bigint, total_duration_seconds double"))
 
 
 def read_rejected(spark: SparkSession, out_dir: str) -> DataFrame:
