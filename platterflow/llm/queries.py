@@ -18,6 +18,7 @@ from platterflow.llm import (
     near_duplicates,
     personal_data,
     quality_rules,
+    repeated_passages,
     sharding,
     toxicity,
 )
@@ -94,6 +95,11 @@ def bpe_token_digests(spark: SparkSession, folder: str, tokenizers: str | None =
     )
 
 
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document that repeat 50 bytes of a document with a smaller doc_id, removed."""
+    return repeated_passages.remove_repeated(read(spark, folder, "documents", "doc_id", "text"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures of every document and whether it is kept."""
     judged = quality_rules.quality_report(read(spark, folder, "documents", "doc_id", "text"), carry=["doc_id"])
