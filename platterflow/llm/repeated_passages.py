@@ -31,7 +31,7 @@ from platterflow.llm.text_batches import lists, map_texts, pieces, string_bytes
 from platterflow.llm.word_hashes import BASE, INVERSE, mix, powers
 from platterflow.session import ship_package
 
-LENGTH, GRAM = 50, 20
+LENGTH, GRAM = 50, 16
 REACH = LENGTH - GRAM
 
 
