@@ -168,7 +168,7 @@ def fit(measured: DataFrame, max_steps: int = 200) -> VoteModel:
         One rule's bad votes alone fit a kind of their own as well as they fit an error of
         the rule; the many good votes decide for the kind.
         """
-        return [0.02, 0.0, 10.0 * total] if kind == 0 else [2.0, 0.0, 0.02] if kind == rule + 1 else [0.5, 0.0, 1.0]
+        return [0.02, 0.0, 10.0 * total + 5] if kind == 0 else [2.0, 0.0, 0.02] if kind == rule + 1 else [0.5, 0.0, 1.0]
 
     shares = [first_guess(pattern) for pattern, _ in patterns]
     total = sum(n for _, n in patterns)
