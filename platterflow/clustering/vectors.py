@@ -18,8 +18,6 @@ from platterflow.session import ship_package
 FEATURE_SEPARATOR = "|"
 # Column of the NULL feature in the wide table.
 NULL_FEATURE_COLUMN = "null"
-# Widest pivot produced; a wider label-feature table is refused rather than truncated.
-MAX_PIVOT_COLUMNS = 10_000
 
 
 def label_feature_vectors(label_profiles: DataFrame, sep: str = FEATURE_SEPARATOR) -> DataFrame:
@@ -50,7 +48,7 @@ def feature_index(vectors: DataFrame) -> DataFrame:
     )
 
 
-def label_feature_pivot(vectors: DataFrame, max_columns: int = MAX_PIVOT_COLUMNS) -> DataFrame:
+def label_feature_pivot(vectors: DataFrame) -> DataFrame:
     """Wide label x feature table of summed values, 0 where absent.
 
     Entries are hash-partitioned by label, so each label's entries sit in
@@ -63,16 +61,30 @@ def label_feature_pivot(vectors: DataFrame, max_columns: int = MAX_PIVOT_COLUMNS
     ship_package(vectors.sparkSession)
     named = F.coalesce(F.col("feature"), F.lit(NULL_FEATURE_COLUMN))
     features = [r[0] for r in vectors.select(named).distinct().orderBy(named).collect()]
-    if len(features) > max_columns:
-        raise ValueError(f"{len(features)} features exceed the pivot limit of {max_columns}")
     value_type = vectors.schema["value"].dataType
     schema = T.StructType(
-        [T.StructField("label_name", T.StringType())] + [T.StructField(f, value_type) for f in features]
+        [T.StructField("label_name", T.StringType())] + [T.StructField(name, value_type) for name in column_names(features)]
     )
     long = vectors.select("label_name", named.alias("feature"), "value").repartition("label_name")
     return long.mapInPandas(_pivot_partition(features), schema)
 
 
+def column_names(features: list[str]) -> list[str]:
+    """The features as column names that differ even where case is ignored, as saved tables need it.
+
+    The first spelling in order keeps its name; the others get `` (2)``, `` (3)`` and so on.
+    """
+    taken, names = {"label_name"}, []
+    for feature in features:
+        name, number = feature, 1
+        while name.lower() in taken:
+            number += 1
+            name = f"{feature} ({number})"
+        taken.add(name.lower())
+        names.append(name)
+    return names
+
+
 def _pivot_partition(features: list[str]):
     def pivot(batches):
         parts = [b for b in batches if len(b)]
@@ -81,6 +93,8 @@ def _pivot_partition(features: list[str]):
         rows = pd.concat(parts, ignore_index=True)
         wide = rows.pivot_table(index="label_name", columns="feature", values="value", aggfunc="sum", fill_value=0)
         wide = wide.reindex(columns=features, fill_value=0).reset_index()
-        yield wide[["label_name", *features]]
+        wide = wide[["label_name", *features]]
+        wide.columns = ["label_name", *column_names(features)]
+        yield wide
 
     return pivot

@@ -50,3 +50,8 @@ def duration_reject_reason(c: Column | str) -> Column:
         .when(~cleaned.rlike(DURATION_SHAPE), F.lit(REASON_MALFORMED))
         .when(duration_seconds(col).isNull(), F.lit(REASON_OVERFLOW))
     )
+
+
+def total_seconds(seconds: str) -> Column:
+    """Sum of track seconds as a double; the sum of very long tracks may exceed 64 bits on the way."""
+    return F.sum(F.col(seconds).cast("decimal(20, 0)")).cast("double")

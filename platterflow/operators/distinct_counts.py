@@ -1,58 +1,18 @@
-"""Distinct counts per key: a HyperLogLog sketch for every key, exact for small keys.
+"""Distinct counts from HyperLogLog sketches.
 
-HLL combines map-side, so large (hot) keys cost one small sketch per map
-task.  Its relative error is tiny for large counts, but a single register
-collision already moves a count of 16 by 6%.  Keys whose estimate is at most
-``exact_below`` are therefore recounted exactly from their distinct
-(key, value) pairs.  Those keys hold few rows each; the rows are picked by a
-semi join against the small keys, broadcast only when the measured number of
-small keys is under ``broadcast_keys`` and shuffled otherwise.
+Sketches combine map-side, so a hot key costs one small sketch per map task.  One
+sketch serves every key: it counts the values of small keys almost always exactly and
+those of large keys with a relative error of about one percent.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from platterflow.session import shared_dir
-
-DEFAULT_RSD = 0.01
-EXACT_BELOW = 200
-BROADCAST_KEYS = 1_000_000
-SALTS = 16
-
-
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str], suffix: str):
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[f"{k}{suffix}"]) for k in keys])
+SKETCH_BITS = 14
 
 
-def hybrid_distinct_count(
-    df: DataFrame,
-    keys: list[str],
-    value: str,
-    name: str,
-    rsd: float = DEFAULT_RSD,
-    exact_below: int = EXACT_BELOW,
-    broadcast_keys: int = BROADCAST_KEYS,
-) -> DataFrame:
-    """Per ``keys`` (NULL is a key value): the number of distinct non-NULL ``value``."""
-    shared_dir(df.sparkSession)
-    estimates = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est")).checkpoint()
-    small = estimates.where(F.col("_est") <= exact_below).select(*[F.col(k).alias(f"{k}_s") for k in keys])
-    n_small = small.count()
-    rows = df.select(*keys, value).where(F.col(value).isNotNull())
-    if n_small <= broadcast_keys:
-        picked = rows.join(F.broadcast(small), _null_safe_on(rows, small, keys, "_s"), "left_semi")
-    else:
-        # Hot keys are never small, but their rows still travel to the join: salt them.
-        salt = F.pmod(F.xxhash64(F.col(value)), F.lit(SALTS)).cast("int")
-        salted_small = small.select("*", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt_s"))
-        salted_rows = rows.withColumn("_salt", salt)
-        cond = _null_safe_on(salted_rows, salted_small, keys, "_s") & (salted_rows["_salt"] == salted_small["_salt_s"])
-        picked = salted_rows.join(salted_small, cond, "left_semi").drop("_salt")
-    exact = picked.distinct().groupBy(*keys).agg(F.count("*").alias("_exact"))
-    exact = exact.select(*[F.col(k).alias(f"{k}_s") for k in keys], "_exact")
-    joined = estimates.join(exact, _null_safe_on(estimates, exact, keys, "_s"), "left")
-    return joined.select(*[estimates[k] for k in keys], F.coalesce("_exact", "_est").alias(name))
+def sketched_distinct_count(value: str) -> Column:
+    """Estimated number of distinct non-NULL values of a group."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, F.lit(SKETCH_BITS))), F.lit(0)).cast("bigint")

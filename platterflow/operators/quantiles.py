@@ -8,6 +8,8 @@ need at least n(n+1)/2 underlying rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +33,12 @@ def nearest_rank_quantile(df: DataFrame, value: str, q: float) -> DataFrame:
 
 
 def approx_quantile(df: DataFrame, value: str, q: float, accuracy: int = 100_000) -> DataFrame:
-    """One row ``(q, n)`` with ``q`` from a mergeable quantile sketch (rank error about n/accuracy)."""
-    return df.agg(
-        F.percentile_approx(value, q, accuracy).alias("q"),
-        F.count(value).alias("n"),
-    )
+    """One row ``(q, n)`` with ``q`` from a mergeable quantile sketch (rank error about n/accuracy).
+
+    The wanted position is that of ``nearest_rank_quantile``.  The sketch takes a share of the
+    rows, so their number is read first; the middle of the position's share avoids rounding
+    to a neighbour.  ``df`` is read twice and should be a saved table if it is costly.
+    """
+    n = df.agg(F.count(value)).first()[0]
+    share = (math.floor((n - 1) * q + 0.5) + 0.5) / n if n else q
+    return df.agg(F.percentile_approx(value, share, accuracy).alias("q"), F.count(value).alias("n"))

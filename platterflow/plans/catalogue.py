@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platterflow.functions.durations import duration_seconds
+from platterflow.functions.durations import duration_seconds, total_seconds
 from platterflow.functions.lists import empty_if_null
 from platterflow.operators.attach import attach_list, capped_credits, child_lists, label_lists
 from platterflow.operators.editions import first_editions
@@ -99,7 +99,7 @@ def runtime_totals(release_track: DataFrame) -> DataFrame:
     return (
         track_seconds(release_track.select("release_id", "duration"))
         .groupBy("release_id")
-        .agg(F.sum("seconds").cast("double").alias("total_duration_seconds"))
+        .agg(total_seconds("seconds").alias("total_duration_seconds"))
     )
 
 

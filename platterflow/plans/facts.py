@@ -21,11 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platterflow.functions.lists import count_distinct_keeping_null, distinct_keeping_nulls
-from platterflow.operators.distinct_counts import DEFAULT_RSD, hybrid_distinct_count
+from platterflow.operators.distinct_counts import sketched_distinct_count
 from platterflow.operators.editions import first_editions
 from platterflow.operators.quantiles import approx_quantile, nearest_rank_quantile
 from platterflow.operators.skew import salted_semi_join
-from platterflow.session import shared_dir
 
 # Artist id of the "Various" placeholder credited on compilations.
 COMPILATION_ARTIST = 194
@@ -274,20 +273,14 @@ def style_genre_reach(inputs: FactInputs) -> DataFrame:
     )
 
 
-def style_genre_reach_approx(inputs: FactInputs, rsd: float = DEFAULT_RSD) -> DataFrame:
-    """Estimated distinct artists and releases per (style, genre): sketches, exact for small pairs."""
-    shared_dir(inputs.ids.sparkSession)
-    rows = _style_genre_artist_rows(inputs).checkpoint()
-    artists = hybrid_distinct_count(rows, ["style", "genre"], "artist_id", "artists", rsd)
-    releases = hybrid_distinct_count(rows, ["style", "genre"], "release_id", "releases", rsd)
-    both = artists.join(releases, ["style", "genre"], "full")
-    return both.select(
-        "style", "genre",
-        F.coalesce("artists", F.lit(0)).alias("artists"),
-        F.coalesce("releases", F.lit(0)).alias("releases"),
+def style_genre_reach_approx(inputs: FactInputs) -> DataFrame:
+    """Estimated distinct artists and releases per (style, genre), from one sketch aggregate."""
+    return _style_genre_artist_rows(inputs).groupBy("style", "genre").agg(
+        sketched_distinct_count("artist_id").alias("artists"),
+        sketched_distinct_count("release_id").alias("releases"),
     )
 
 
-def label_release_counts_approx(release_label: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
-    """Estimated distinct releases per label name (NULL is a label): sketches, exact for small labels."""
-    return hybrid_distinct_count(release_label, ["label_name"], "release_id", "releases", rsd)
+def label_release_counts_approx(release_label: DataFrame) -> DataFrame:
+    """Estimated distinct releases per label name (NULL is a label)."""
+    return release_label.groupBy("label_name").agg(sketched_distinct_count("release_id").alias("releases"))

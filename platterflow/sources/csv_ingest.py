@@ -83,6 +83,5 @@ def convert_csv_folder(spark: SparkSession, csv_dir: str, parquet_dir: str, mult
             rows = spark.read.parquet(target).count()
             report.append((table, "ok", rows, None))
         except Exception as exc:  # one bad file must not stop the others
-            message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-            report.append((table, "failed", None, message[:1000]))
+            report.append((table, "failed", None, str(exc).strip() or type(exc).__name__))
     return spark.createDataFrame(report, STATUS_SCHEMA)

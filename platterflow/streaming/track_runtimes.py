@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from platterflow.functions.durations import duration_reject_reason, duration_seconds
+from platterflow.functions.durations import duration_reject_reason, duration_seconds, total_seconds
 from platterflow.streaming import changelog
 from platterflow.streaming.changelog import read_change_log, start_append, start_change_log
 
@@ -25,7 +25,7 @@ def start(tracks: DataFrame, out_dir: str, checkpoint_dir: str, available_now: b
         rows.withColumn("seconds", duration_seconds("duration"))
         .where(F.col("seconds").isNotNull())
         .groupBy("release_id")
-        .agg(F.sum("seconds").cast("double").alias("total_duration_seconds"))
+        .agg(total_seconds("seconds").alias("total_duration_seconds"))
     )
     runtime = start_change_log(totals, f"{out}/totals", f"{cp}/totals", available_now=available_now)
     return [quarantine, runtime]

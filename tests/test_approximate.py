@@ -5,6 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from platterflow import jobs
+from platterflow.operators.quantiles import approx_quantile, nearest_rank_quantile
 from platterflow.plans import catalogue, facts
 from platterflow.sources.tables import Tables
 
@@ -79,3 +80,13 @@ def test_fact_row_count_matches_table(spark, sf01):
     t = Tables(spark, sf01)
     inputs = jobs._fact_inputs(t)
     assert facts.fact_row_count(inputs).first().rows == facts.fact_table(inputs).count()
+
+
+def test_approx_quantile_takes_the_nearest_rank(spark):
+    df = spark.range(1, 61).toDF("v")
+    assert approx_quantile(df, "v", 0.99).first().q == nearest_rank_quantile(df, "v", 0.99).first().q
+
+
+def test_very_long_tracks_do_not_overflow(spark):
+    tracks = spark.createDataFrame([(1, "150000000000000000:00")] * 2, "release_id long, duration string")
+    assert catalogue.runtime_totals(tracks).first().total_duration_seconds == 1.8e19

@@ -184,3 +184,12 @@ def test_cluster_style_profile_laws(spark, sf01):
     summary = jobs.label_cluster_summary(spark, sf01).first()
     assert summary.noise == (clusters["cluster"] == -1).sum()
     assert summary.clusters == clusters.loc[clusters["cluster"] >= 0, "cluster"].nunique()
+
+
+def test_wide_label_table_can_be_saved(spark, sf01, tmp_path):
+    wide = jobs.label_feature_pivot(spark, sf01)
+    wide.write.parquet(str(tmp_path / "wide"))
+    saved = spark.read.parquet(str(tmp_path / "wide"))
+    assert saved.count() == wide.count()
+    names = [name.lower() for name in saved.columns]
+    assert len(set(names)) == len(names)
