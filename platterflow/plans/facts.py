@@ -25,6 +25,8 @@ from platterflow.operators.distinct_counts import sketched_distinct_count
 from platterflow.operators.editions import first_editions
 from platterflow.operators.quantiles import approx_quantile, nearest_rank_quantile
 from platterflow.operators.skew import salted_semi_join
+from platterflow.session import work_dir
+from platterflow.sources.stages import save_stage
 
 # Artist id of the "Various" placeholder credited on compilations.
 COMPILATION_ARTIST = 194
@@ -136,7 +138,9 @@ def activity_quantile(inputs: FactInputs, quantile: float = OUTLIER_QUANTILE) ->
 
 def activity_quantile_approx(inputs: FactInputs, quantile: float = OUTLIER_QUANTILE) -> DataFrame:
     """Sketch-based quantile of per-artist activity counts for very large catalogues."""
-    return approx_quantile(activity_counts(inputs), "style_genre_count", quantile)
+    counts = activity_counts(inputs)
+    saved = save_stage(counts, work_dir(counts.sparkSession, "activity-counts"))
+    return approx_quantile(saved, "style_genre_count", quantile)
 
 
 def trim_outlier_artists(inputs: FactInputs, quantile: float = OUTLIER_QUANTILE) -> FactInputs:

@@ -37,11 +37,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Atomic rename on file systems that support it (HDFS, local)."""
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Atomic rename on file systems that support it (HDFS, local); a refused one is an error."""
     fs, hsrc = _fs_and_path(spark, src)
     _, hdst = _fs_and_path(spark, dst)
-    return bool(fs.rename(hsrc, hdst))
+    if not fs.rename(hsrc, hdst):
+        raise OSError(f"cannot rename {src} to {dst}")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

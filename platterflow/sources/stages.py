@@ -42,6 +42,19 @@ def stage_done(spark: SparkSession, path: str) -> bool:
     return files.is_committed(spark, path)
 
 
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Put the new version in place if an earlier ``replace_table`` stopped between its renames."""
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    if files.exists(spark, path):
+        return
+    names = files.list_names(spark, folder)
+    for other in names:
+        tag = other.removeprefix(f"{name}.previous-")
+        if tag != other and f"{name}.next-{tag}" in names:
+            files.rename(spark, f"{folder}/{name}.next-{tag}", path)
+            return
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``df`` even when ``df`` reads from it.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platterflow.sources.stages import read_stage, replace_table, write_parquet
+from platterflow.sources.stages import finish_replacement, read_stage, replace_table, write_parquet
 from platterflow.sources import files
 
 
@@ -22,6 +22,7 @@ def merge_rows(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 def upsert(spark: SparkSession, path: str, batch: DataFrame, key: str) -> DataFrame:
     """Merge ``batch`` into the table at ``path`` by ``key`` (creating it if absent)."""
+    finish_replacement(spark, path)
     if not files.exists(spark, path):
         write_parquet(batch, path)
         return read_stage(spark, path)

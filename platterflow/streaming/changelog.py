@@ -87,7 +87,12 @@ def compact(spark, path: str, fold) -> None:
     base = path.rstrip("/")
     if not files.exists(spark, base):
         return
-    batches = [int(n.split("=", 1)[1]) for n in files.list_names(spark, base) if n.startswith(f"{BATCH_COLUMN}=")]
+    # A batch that is still being written belongs to a later snapshot.
+    batches = [
+        int(n.split("=", 1)[1])
+        for n in files.list_names(spark, base)
+        if n.startswith(f"{BATCH_COLUMN}=") and files.is_committed(spark, f"{base}/{n}")
+    ]
     if not batches:
         return
     upto = max(batches)

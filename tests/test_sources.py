@@ -1,5 +1,7 @@
 """CSV ingest, Parquet writer settings and saved stages."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import types as T
@@ -94,3 +96,12 @@ def test_upsert_replaces_inserts_and_is_idempotent(spark, tmp_path):
     once = sorted(tuple(r) for r in upsert(spark, path, batch, "id").collect())
     twice = sorted(tuple(r) for r in upsert(spark, path, batch, "id").collect())
     assert once == twice == [(1, "new"), (2, "keep"), (3, "added")]
+
+
+def test_upsert_after_a_stop_between_the_renames(spark, tmp_path):
+    path = str(tmp_path / "table")
+    upsert(spark, path, spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string"), "id")
+    os.rename(path, f"{path}.previous-x")
+    spark.createDataFrame([(1, "a"), (2, "c")], "id long, v string").write.parquet(f"{path}.next-x")
+    upsert(spark, path, spark.createDataFrame([(3, "d")], "id long, v string"), "id")
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == [(1, "a"), (2, "c"), (3, "d")]
