@@ -139,11 +139,11 @@ def test_toxicity_on_held_out_documents(spark, sf01):
 
 def test_base_spans_of_personal_data():
     # Made-up addresses and numbers.
-    text = "a.b@mail.example.com 10.0.0.256 10.0.0.25 4111 1111 1111 1111 +1 (555) 010-9999 +12"
+    text = "a.b@mail.example.com 10.0.0.256 10.0.0.25, 4111 1111 1111 1111, +1 (555) 010-9999 +12"
     found = [(kind, text[a:b]) for kind, a, b in personal_data.base_spans(text)]
     assert found == [
-        ("email", "a.b@mail.example.com"), ("ip", "10.0.0.25"), ("phone", "+1 (555) 010-9999"),
-    ] or ("card", "4111 1111 1111 1111") in found
+        ("email", "a.b@mail.example.com"), ("ip", "10.0.0.25"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-9999"),
+    ]
 
 
 def test_odd_rows(spark, odd_docs):
