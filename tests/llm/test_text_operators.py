@@ -110,6 +110,16 @@ def test_near_duplicate_classes_join_all_similar_texts(spark, sf01, texts):
     assert classes == {k: root(k) for k in keys}
 
 
+def test_copies_of_one_text_form_one_class(spark):
+    # Made-up words: thirty copies with two edits each, most of them unlike each other's edits, and ten other texts.
+    base = [f"w{i}" for i in range(200)]
+    copies = [" ".join(f"x{k}" if i in (5 * k, 199 - 3 * k) else w for i, w in enumerate(base)) for k in range(30)]
+    others = [" ".join(f"o{k}n{i}" for i in range(200)) for k in range(10)]
+    docs = spark.createDataFrame(list(enumerate([" ".join(base), *copies, *others])), "doc_id long, text string")
+    classes = dict(rows_of(near_duplicates.duplicate_classes(docs)))
+    assert classes == {k: 0 if k <= 30 else k for k in range(41)}
+
+
 def test_token_ids_equal_the_tokenizers_library(spark, sf01, texts):
     from tokenizers import Tokenizer
 
