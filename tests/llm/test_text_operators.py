@@ -120,6 +120,18 @@ def test_copies_of_one_text_form_one_class(spark):
     assert classes == {k: 0 if k <= 30 else k for k in range(41)}
 
 
+def test_short_texts_with_one_edit_are_near_duplicates(spark):
+    # Made-up words: texts of 8 to 13 words with a word added or another last word, and of 8 with two words added.
+    pairs = []
+    for k in range(240):
+        words = [f"w{k}n{i}" for i in range(8 + k % 6)]
+        pairs.append((" ".join(words), " ".join([*words, "more"] if k % 12 != 5 else [*words[:-1], "other"])))
+    pairs += [(f"{a} x{k}", f"{a} x{k} y z") for k, a in enumerate(" ".join(f"v{k}n{i}" for i in range(7)) for k in range(20))]
+    docs = spark.createDataFrame([(2 * k + i, t) for k, pair in enumerate(pairs) for i, t in enumerate(pair)], "doc_id long, text string")
+    classes = dict(rows_of(near_duplicates.duplicate_classes(docs)))
+    assert classes == {i: i - i % 2 if i < 480 else i for i in range(520)}
+
+
 def test_token_ids_equal_the_tokenizers_library(spark, sf01, texts):
     from tokenizers import Tokenizer
 
