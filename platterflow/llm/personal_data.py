@@ -3,8 +3,8 @@
 Fixed patterns with checks (parts of an IP address up to 255, Luhn digits, digit counts)
 give the base spans.  A character-level bidirectional LSTM with CRF transitions, trained
 from such labelled spans, adds what the patterns miss because of its spelling, such as a
-phone number without a country code.  It reads every stretch of a text that has a digit or
-an ``@``, which each of the four kinds needs, in overlapping windows.  Where windows overlap,
+phone number without a country code.  It reads every stretch of a text that has a digit, an
+``@`` or an ``(at)``, one of which each of the four kinds needs, in overlapping windows.  Where windows overlap,
 each character takes its tag from the window in which it stands closest to the middle.  A
 span that is added must pass the checks of its kind and touch no base span.
 
@@ -28,7 +28,7 @@ from platterflow.llm.text_batches import map_texts
 KINDS = ("email", "ip", "card", "phone")
 WINDOW = 64
 TRAINING_TEXTS = 400
-TRAINING_STEPS = 250
+TRAINING_STEPS = 500
 
 PATTERNS = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
@@ -39,7 +39,7 @@ PATTERNS = {
 #: Without these characters a text has no match of the kind.
 NEEDED = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 DIGIT = re.compile("[0-9]")
-MARKED = re.compile("[0-9@]")
+MARKED = re.compile(r"[0-9@]|\(at\)|\[at\]")
 
 Span = tuple[str, int, int]
 
@@ -59,12 +59,12 @@ CHECKS: dict[str, Callable[[str], bool]] = {
     "card": lambda s: 16 <= len(digits_of(s)) <= 19 and passes_luhn(digits_of(s)),
     "phone": lambda s: 8 <= len(digits_of(s)) <= 15,
 }
-#: What an added span must look like: the tagger proposes, these decide.
+#: Which characters an added span may hold.  For numbers, the digit counts and the Luhn check decide, not the grouping.
 ADDED = {
     "email": re.compile(r"[\w.%+-]+ ?(?:@|\(at\)|\[at\]) ?[\w-]+(?: ?\. ?[\w-]+)+"),
     "ip": re.compile(r"[0-9]{1,3}(?: ?\. ?[0-9]{1,3}){3}"),
-    "card": re.compile(r"[0-9]{4}(?:[ ./_-]{1,3}[0-9]{4}){3}"),
-    "phone": re.compile(r"(?:(?:\+|00)?[0-9]{1,3} ?)?\([0-9]{2,4}\)[ ./-]?[0-9]{3,4}[ ./-][0-9]{3,5}"),
+    "card": re.compile(r"[0-9](?:[ ./_-]{0,3}[0-9])+"),
+    "phone": re.compile(r"\+?\(?[0-9](?:[ ()./_-]{0,3}[0-9])+"),
 }
 
 
@@ -87,7 +87,7 @@ def character_classes(text: str) -> np.ndarray:
     return CLASS_OF[np.minimum(codes, 128)]
 
 
-MARKS = "@.+-() _%/\n,:"
+MARKS = "@.+-()[] _%/\n,:"
 CLASS_OF = np.full(129, 4, np.uint8)
 CLASS_OF[[*range(ord("a"), ord("z") + 1), 128]] = 1
 CLASS_OF[ord("A") : ord("Z") + 1] = 2
@@ -98,7 +98,7 @@ CLASSES = 5 + len(MARKS)  # 0 is beyond the text's ends
 
 
 def window_starts(text: str) -> list[int]:
-    """Starts of half-overlapping windows around every digit and ``@``."""
+    """Starts of half-overlapping windows around every digit, ``@`` and ``(at)``."""
     half = WINDOW // 2
     cells = {m.start() // half for m in MARKED.finditer(text)}
     return [half * cell for cell in sorted(cells | {c - 1 for c in cells} | {c + 1 for c in cells})]
@@ -109,29 +109,54 @@ def cut_windows(values: np.ndarray, starts: list[int]) -> np.ndarray:
     return padded[np.asarray(starts)[:, None] + WINDOW + np.arange(WINDOW)]
 
 
+def respelt(kind: str, found: str, number: int) -> str:
+    """Another spelling of a span, a different one for each ``number``."""
+    if kind == "email":
+        return found.replace("@", ("(at)", "[at]", " @ ", " (at) ", " [at] ")[number % 5])
+    if kind == "card":
+        digits = digits_of(found)
+        return "/._-"[number % 4].join(digits[i : i + 4] for i in range(0, len(digits), 4))
+    if kind == "phone":
+        local = re.sub(r"^\+[0-9]{1,3} ", "", found)
+        area, *rest = re.findall("[0-9]+", local)
+        joined = "".join(rest)
+        return (local, "-".join([area, *rest]), f"{area} {joined}", " ".join([area, *rest]), ".".join([area, *rest]), f"{area}/{joined}")[number % 6]
+    return found
+
+
+def plain_number(found: str, number: int) -> str:
+    """A date, a time or an amount with digits of a span: numbers that are not personal."""
+    d = (digits_of(found) + "40718352")[:8]
+    day, month, year = f"{1 + int(d[:2]) % 28:02}", f"{1 + int(d[2:4]) % 12:02}", f"{1900 + int(d[4:7]) % 130}"
+    return (
+        f"{year}-{month}-{day}", f"{day}.{month}.{year}", f"{year}-{month}-{day} {month}:{day}", f"{month}/{day}/{year}",
+        f"{d[:2]},{d[2:5]},{d[5:]}", f"{year}-{int(year) + 3}", f"{d[:2]} {d[2:5]} {d[5:]}", d[:5],
+    )[number % 8]
+
+
 def train(texts: list[str], steps: int = TRAINING_STEPS) -> Tagger | None:
-    """Fit the tagger to the base spans of ``texts``, half of them respelt.
+    """Fit the tagger to the base spans of ``texts``, as they are and respelt.
 
     Respelling drops country codes and changes separators, so that the tagger learns the
-    shape of a number rather than the pattern that found it.
+    shape of a number rather than the pattern that found it.  Dates and amounts in the same
+    places teach it which numbers to leave alone.
     """
     windows, truth = [], []
     for number, text in enumerate(texts):
         for kind, start, end in base_spans(text):
             left, found, right = text[max(0, start - WINDOW) : start], text[start:end], text[end : end + WINDOW]
-            if number % 2:
-                found = {
-                    "phone": re.sub(r"^\+[0-9]{1,3} ", "", found), "card": re.sub("[ -]", "/", found), "email": found, "ip": found,
-                }[kind]
+            tag = KINDS.index(kind) + 1
             shift = (7 * number) % (WINDOW // 2)
-            near = left + found + right
-            tags = np.zeros(len(near), np.uint8)
-            for k, a, b in base_spans(near):
-                tags[a:b] = KINDS.index(k) + 1
-            tags[len(left) : len(left) + len(found)] = KINDS.index(kind) + 1
-            at = [len(left) - shift]
-            windows.append(cut_windows(character_classes(near), at)[0])
-            truth.append(cut_windows(tags, at)[0])
+            others = [(respelt(kind, found, len(windows) + i), tag) for i in (0, 1, 2) if kind != "ip"]
+            for put, own in ((found, tag), *others, (plain_number(found, len(windows)), 0)):
+                near = left + put + right
+                tags = np.zeros(len(near), np.uint8)
+                for k, a, b in base_spans(near):
+                    tags[a:b] = KINDS.index(k) + 1
+                tags[len(left) : len(left) + len(put)] = own
+                at = [len(left) - shift]
+                windows.append(cut_windows(character_classes(near), at)[0])
+                truth.append(cut_windows(tags, at)[0])
     if not windows:
         return None
     tagger = Tagger.new(CLASSES, len(KINDS) + 1)
@@ -162,11 +187,26 @@ def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
     return found
 
 
+def whole_number(text: str, start: int, end: int) -> tuple[int, int]:
+    """The place of a proposal with the digits that it cuts off, and a bracket and a plus sign before them."""
+    digits = "0123456789"
+    if text[start] in digits:
+        before = text[max(0, start - 20) : start]
+        start -= len(before) - len(before.rstrip(digits))
+    if text[end - 1] in digits:
+        after = text[end : end + 20]
+        end += len(after) - len(after.lstrip(digits))
+    for mark in "(+":
+        start -= text[max(0, start - 1) : start] == mark
+    return start, end
+
+
 def added_spans(text: str, proposed: list[Span], base: list[Span]) -> list[Span]:
-    """Proposals trimmed to the shape of their kind that pass its check and touch no base span."""
+    """Proposals trimmed to the characters of their kind that pass its check and touch no base span."""
     added = []
     for kind, start, end in proposed:
-        match = ADDED[kind].search(text, max(0, start - 2), end + 2)
+        place = whole_number(text, start, end) if kind in ("card", "phone") else (max(0, start - 2), end + 2)
+        match = ADDED[kind].search(text, *place)
         if match is None or not CHECKS[kind](match[0].replace(" ", "") if kind == "ip" else match[0]):
             continue
         a, b = match.span()

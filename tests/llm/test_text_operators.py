@@ -159,6 +159,27 @@ def test_toxicity_on_held_out_documents(spark, sf01):
     assert got.score.between(0, 1).all()
 
 
+def test_added_spans_of_personal_data(texts):
+    # Made-up numbers and addresses in spellings that the patterns do not know, and numbers that are not personal.
+    private = {
+        "phone": ["555-123-4567", "030 1234567", "(017) 555-7713"], "card": ["4111/1111/1111/1111", "6304.0000.0000.0000.000"],
+        "email": ["ann.lee(at)mail.example.com", "ann.lee[at]mail.example.com"],
+    }
+    for kind, found in private.items():
+        for spelling in found:
+            text = f"so {spelling} it is"
+            assert personal_data.added_spans(text, [(kind, 4, 2 + len(spelling))], []) == [(kind, 3, 3 + len(spelling))]
+            assert personal_data.window_starts(text)
+    assert not personal_data.added_spans("so 4111/1111/1111/1112 it is", [("card", 3, 22)], [])
+    tagger = personal_data.train([text for text in texts.values() if personal_data.base_spans(text)])
+    right = []
+    for kind, found in [*private.items(), (None, ["2021-03-04", "1,234,567"])]:
+        for text in (f"{before} {spelling} {after}" for spelling in found for before, after in [("please write to", "or come by"), ("it says", "on the door")]):
+            spans = personal_data.added_spans(text, personal_data.tagged_spans(tagger, [text])[0], [])
+            right.append([k for k, _, _ in spans] == ([kind] if kind else []))
+    assert np.mean(right) >= 0.8
+
+
 def test_base_spans_of_personal_data():
     # Made-up addresses and numbers.
     text = "a.b@mail.example.com 10.0.0.256 10.0.0.25, 4111 1111 1111 1111, +1 (555) 010-9999 +12"
