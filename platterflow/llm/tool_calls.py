@@ -122,10 +122,14 @@ def format_chats(messages: DataFrame, schemas: Mapping[str, Mapping[str, str]])
         )
     )
     used = calls.where("call_id IS NOT NULL").select("conv_id", "call_id").distinct().join(answers, ["conv_id", "call_id"])
-    orphans = results.join(
-        used.select("conv_id", F.col("call_id"), F.col("result.turn").alias("turn"), F.col("result.text").alias("text")),
-        ["conv_id", "call_id", "turn", "text"],
-        "left_anti",
+    # Equal results are counted, and the one that a call took is left out of the count.
+    same = ["conv_id", "call_id", "turn", "text"]
+    taken = used.select("conv_id", "call_id", F.col("result.turn").alias("turn"), F.col("result.text").alias("text"), F.lit(1).alias("taken"))
+    left_over = F.col("copies") - F.coalesce("taken", F.lit(0))
+    orphans = (
+        results.groupBy(*same, "role").agg(F.count(F.lit(1)).alias("copies"))
+        .join(taken, same, "left")
+        .select(*same, "role", F.explode(F.array_repeat(F.lit(0), left_over.cast("int"))))
     )
     return (
         plain.unionByName(

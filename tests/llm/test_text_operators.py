@@ -213,6 +213,17 @@ def test_odd_rows_of_keyed_operators(spark, odd_docs, tmp_path):
     assert repeated_passages.remove_repeated(odd_docs.limit(0)).count() == 0
 
 
+def test_repeated_tool_results_are_kept(spark):
+    # Made-up messages: a call with three equal results and a later one, and two equal results without a call.
+    results = [(2, "a")] * 3 + [(3, "a")] + [(4, "z")] * 2
+    messages = [(1, 1, "tool_call", '{"id":"a","name":"add","arguments":{}}')]
+    messages += [(1, turn, "tool", f'{{"id":"{k}","content":"{k}!"}}') for turn, k in results]
+    got = tool_calls.format_chats(spark.createDataFrame(messages, "conv_id long, turn long, role string, text string"), {"add": {}})
+    assert sorted((r.turn, r.call_id, r.status) for r in got.collect()) == [
+        (1, "a", "linked"), (2, "a", "no call"), (2, "a", "no call"), (3, "a", "no call"), (4, "z", "no call"), (4, "z", "no call"),
+    ]
+
+
 def test_tool_calls(spark):
     # Made-up calls: a chain, a bad argument, an unknown tool, a cycle, text that is not JSON, an orphaned result.
     def call(turn, key, after=None, name="add", arguments='{"y":2,"x":1}'):
