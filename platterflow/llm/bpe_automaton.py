@@ -1,16 +1,16 @@
 """Byte-pair encoding by a deterministic tokenization automaton.
 
 The automaton reads tokens and accepts exactly the token sequences that the merge rules
-produce.  It is compiled merge by merge.  The gadget of a merge (a, b) -> ab adds an arc
+produce.  Its arcs are not compiled in advance: the merges are stored by rank, and an arc
+is worked out from them when it is first needed.  The gadget of a merge (a, b) -> ab adds an arc
 for ab beside the path a, b and takes away the arc b after a, from that merge on.  A
 token that a later merge has swallowed no longer stands at the boundary, so a gadget acts
 on the tokens that end with ``a`` or start with ``b`` only while those parts still stand.
 Whether token y may follow token x is therefore read off the lifetimes of x's last parts
 and y's first parts; each answer is kept in the transition table.
 
-A word has exactly one accepted path.  It is found from left to right: the last token of
-every beginning of the word is the one token that ends there and may follow the last token
-before it.  Decoding writes the labels of the arcs.
+A word has exactly one accepted path.  It is found from left to right, longest arc first,
+with a step back where no arc leads on.  Decoding writes the labels of the arcs.
 
 Texts are prepared as the vocabulary file says: Unicode NFC, lower case, and words, digits
 and runs of punctuation each encoded on their own, without white space.  Strings of
