@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from platterflow.llm import (
     bpe_automaton,
     decontamination,
+    exact_copies,
     license_scan,
     near_duplicates,
     personal_data,
@@ -127,3 +128,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         "record.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the one that stays of all texts equal to its own."""
+    marked = exact_copies.mark_copies(read(spark, folder, "documents", "doc_id", "text"), carry=["doc_id"])
+    return marked.select("record.doc_id", F.col("keep_key").alias("keep_id"), "group_size", "kept", "text_sha256")

@@ -78,3 +78,66 @@ def repeated_bytes(rows: list[tuple[int, str | None]], length: int = 50) -> dict
         runs = len(re.findall(rb"\x01+", bytes(gone)))
         out[key] = (len(data), sum(gone), runs, sha(bytes(b for b, g in zip(data, gone) if not g)))
     return out
+
+
+def exact_copies(rows: list[tuple[int, str | None]]) -> list[tuple]:
+    """Per row: key, key that stays, group size and the digest of the text with single spaces."""
+    texts = [re.sub(r"[\x20\x09-\x0D]+", " ", text or "") for _, text in rows]
+    groups = defaultdict(list)
+    for (key, _), text in zip(rows, texts):
+        groups[text].append(key)
+    return [
+        (key, min((k for k in groups[text] if k is not None), default=None), len(groups[text]), sha(text))
+        for (key, _), text in zip(rows, texts)
+    ]
+
+
+def spellings(texts: list[str | None], min_length: int = 6, min_count: int = 5) -> dict[str, tuple]:
+    """Per word: form, root, count, near words and the form's count."""
+    times = Counter(w for text in texts if text for w in re.findall("[a-zÀ-ÿ]+", text.encode().lower().decode()))
+    times = {w: n for w, n in times.items() if len(w) >= min_length and n >= min_count}
+    near, holes = defaultdict(set), defaultdict(set)
+    for word in times:
+        for i in range(len(word)):
+            holes[word[:i] + "_" + word[i + 1 :]].add(word)
+            if (shorter := word[:i] + word[i + 1 :]) in times:
+                near[word].add(shorter)
+                near[shorter].add(word)
+    for same in holes.values():
+        for word in same:
+            near[word] |= same - {word}
+    form = {}
+    for word, n in times.items():
+        lead = min(near[word], key=lambda w: (-times[w], w), default=None)
+        form[word] = lead if lead and times[lead] >= 5 * n else None
+    out = {}
+    for word, n in times.items():
+        root = word
+        while form[root]:
+            root = form[root]
+        out[word] = (form[word], root, n, len(near[word]), times.get(form[word]))
+    return out
+
+
+def cheapest_edits(turns: list[tuple[str, str | None]], most: int) -> tuple[int, str]:
+    """Cost and letters of the best way to repair the turns, by trying all edits that cost up to ``most``."""
+    found = []
+
+    def go_on(place: int, cost: int, audit: str, roles: str) -> None:
+        if cost > most:
+            return
+        if place == len(turns) and re.fullmatch("(s?(ua)+)?", roles):
+            found.append((cost, audit))
+        for new in "ua":
+            go_on(place, cost + 3, audit + "I", roles + new)
+        if place < len(turns):
+            initial, fault = turns[place]
+            go_on(place + 1, cost + 4, audit + "D", roles)
+            if fault not in ("blank", "duplicate"):
+                extra = 3 * (fault == "truncated")
+                go_on(place + 1, cost + extra, audit + "K", roles + initial)
+                for new in "ua":
+                    go_on(place + 1, cost + 3 + extra, audit + "R", roles + new)
+
+    go_on(0, 0, "", "")
+    return min(found)
