@@ -16,7 +16,7 @@ from platterflow.functions.durations import duration_reject_reason, duration_sec
 from platterflow.functions.lists import zip_shortest
 from platterflow.operators import editions
 from platterflow.operators.attach import capped_credits, label_lists
-from platterflow.plans import build, catalogue, facts, labels, reports, tempo
+from platterflow.plans import build, catalogue, facts, labels, links, reports, tempo
 from platterflow.session import work_dir
 from platterflow.sources.stages import save_stage
 from platterflow.sources.tables import Tables
@@ -40,6 +40,18 @@ def master_edition_counts(spark: SparkSession, root: str) -> DataFrame:
     return editions.master_edition_counts(Tables(spark, root)("releases", "id", "released", "master_id"))
 
 
+def unlinked_editions(spark: SparkSession, root: str) -> DataFrame:
+    """Masterless releases that look like editions of a master, with the number of matching editions."""
+    t = Tables(spark, root)
+    return links.unlinked_editions(t("releases", "id", "title", "master_id"), t("release_artist", "release_id", "artist_id", "extra"))
+
+
+def artist_credit_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Artists credited together on first editions, with the number of releases they share."""
+    t = Tables(spark, root)
+    return links.artist_credit_pairs(t("releases", "id", "released", "master_id"), t("release_artist", "release_id", "artist_id"))
+
+
 # ---------------------------------------------------------------- catalogue stages
 
 

@@ -18,7 +18,7 @@ fields of videos swapped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platterflow.functions.durations import duration_seconds, total_seconds
@@ -169,18 +169,37 @@ def artist_rollup(full: DataFrame, exclude_artists: list[int] | None = None) ->
     """Per artist (NULL is a group): all genres, styles and labels, runtime stats, row count.
 
     Lists keep duplicates and drop NULL elements; list order is not defined.
-    Each artist's lists form one row, so a placeholder artist credited on a
-    large share of the catalogue makes one very large row; ``exclude_artists``
-    leaves such ids out when their rollup is not wanted.
+    How often an artist has each tag, label and runtime is counted first, so a
+    placeholder artist credited on a large share of the catalogue sends only
+    its distinct values to one task; the counts become lists at the very end.
+    ``exclude_artists`` leaves ids out when their long rows are not wanted.
     """
     if exclude_artists:
         full = full.where(~F.col("artist_id").isin(exclude_artists) | F.col("artist_id").isNull())
-    return full.groupBy("artist_id").agg(
-        F.array_compact(F.flatten(F.collect_list("genres"))).alias("genres"),
-        F.array_compact(F.flatten(F.collect_list("styles"))).alias("styles"),
-        F.array_compact(F.flatten(F.collect_list("label_name"))).alias("label_name"),
-        *runtime_stats(),
-        F.count("*").alias("album_master_count"),
+    lists = ["genres", "styles", "label_name"]
+
+    def entry(kind: str, value: Column | None, runtime: Column | None) -> Column:
+        return F.struct(
+            F.lit(kind).alias("kind"), F.lit(value).cast("string").alias("value"), F.lit(runtime).cast("double").alias("seconds")
+        )
+
+    def listed(name: str) -> Column:
+        return F.transform(F.array_compact(name), lambda value: entry(name, value, None))
+
+    entries = [*map(listed, lists), F.array(entry("row", None, F.col("total_duration_seconds")))]
+    counts = full.select("artist_id", F.inline(F.concat(*entries))).groupBy("artist_id", "kind", "value", "seconds").agg(F.count("*").alias("n"))
+
+    timed = F.when(F.col("seconds").isNotNull(), F.col("n"))
+    total = F.sum(F.col("seconds") * F.col("n"))
+    return counts.groupBy("artist_id").agg(
+        *[
+            F.flatten(F.collect_list(F.when(F.col("kind") == name, F.array_repeat("value", F.col("n").cast("int"))))).alias(name)
+            for name in lists
+        ],
+        (total / F.sum(timed)).alias("duration_mean"),
+        F.percentile("seconds", 0.5, F.col("n")).alias("duration_median"),
+        F.coalesce(total, F.lit(0.0)).alias("duration_sum"),
+        F.sum(F.when(F.col("kind") == "row", F.col("n"))).alias("album_master_count"),
     )
 
 
