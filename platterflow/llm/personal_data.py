@@ -8,13 +8,15 @@ phone number without a country code.  It reads every stretch of a text that has
 each character takes its tag from the window in which it stands closest to the middle.  A
 span that is added must pass the checks of its kind and touch no base span.
 
-A NULL text is empty.  Spans count code points, the end exclusive.
+A NULL text is empty.  Spans count code points, the end exclusive.  Texts may have any length;
+the time that one takes grows in proportion to it.  Repeated rows are each searched.  An empty
+table gives an empty result.  Other columns are kept in ``record``, so their names cannot clash.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +29,24 @@ from platterflow.llm.text_batches import map_texts
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW = 64
-TRAINING_TEXTS = 400
+TRAINING_TEXTS = 800
 TRAINING_STEPS = 500
 
+#: Each match starts at a character that no other start can reach, so long runs are read once.
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(?:\.[0-9]+){3}"),
+    "email": re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),  # what follows the name
+    "ip": re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}"),
     "card": re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+EMAIL_NAME = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
+#: Places worth learning from, as Spark's functions find them.
+EXAMPLES = {
+    "email": r"[A-Za-z0-9]@[A-Za-z0-9-]+\.[A-Za-z0-9]",
+    "ip": r"\b[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]",
+    "card": r"[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{4}",
+    "phone": r"\+[0-9][ ().0-9-]{6}",
+}
 #: Without these characters a text has no match of the kind.
 NEEDED = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 DIGIT = re.compile("[0-9]")
@@ -68,16 +79,30 @@ ADDED = {
 }
 
 
+def matches(kind: str, text: str) -> Iterator[tuple[int, int]]:
+    """Leftmost matches of a kind.  The name of an e-mail address is read from its ``@`` to the left."""
+    upto = 0
+    for m in PATTERNS[kind].finditer(text):
+        start = m.start()
+        if kind == "email":
+            while start > upto and text[start - 1] in EMAIL_NAME:
+                start -= 1
+            if start == m.start():
+                continue
+        upto = m.end()
+        yield start, upto
+
+
 def base_spans(text: str) -> list[Span]:
     """Leftmost matches of each pattern that pass its check, by kind and then start."""
     if DIGIT.search(text) is None and "@" not in text:
         return []
     return [
-        (kind, m.start(), m.end())
-        for kind, pattern in PATTERNS.items()
+        (kind, start, end)
+        for kind in KINDS
         if NEEDED[kind] in text
-        for m in pattern.finditer(text)
-        if CHECKS[kind](m[0])
+        for start, end in matches(kind, text)
+        if CHECKS[kind](text[start:end])
     ]
 
 
@@ -216,16 +241,27 @@ def added_spans(text: str, proposed: list[Span], base: list[Span]) -> list[Span]
     return added
 
 
+def training_texts(texts: DataFrame) -> list[str]:
+    """Surroundings of personal data, TRAINING_TEXTS at most, whatever the size of the table.
+
+    Each text gives the first example of each kind, cut out on Spark.  Their number is counted
+    first, so that only about twice as many as needed, picked by hash, ever leave their tasks.
+    """
+    places = [F.regexp_instr("text", F.lit(pattern)).alias("place") for pattern in EXAMPLES.values()]
+    near = F.expr(f"substring(text, greatest(1, place - {2 * WINDOW}), {4 * WINDOW})")
+    examples = texts.select("text", F.explode(F.array(*places)).alias("place")).where("place > 0").select(near.alias("near"))
+    picked = examples.select("near", F.pmod(F.xxhash64("near"), F.lit(1 << 40)).alias("order"))
+    share = min(1.0, 2 * TRAINING_TEXTS / max(1, picked.count()))
+    chosen = picked.where(F.col("order") <= int(share * (1 << 40))).distinct().orderBy("order", "near").limit(TRAINING_TEXTS)
+    return [row["near"] for row in chosen.collect()]
+
+
 def find_personal_data(docs: DataFrame, text: str = "text", carry: list[str] | None = None) -> DataFrame:
     """Adds to ``record`` the arrays ``base`` and ``spans`` of (kind, start, end), by kind and start.
 
-    The tagger is trained on the driver from TRAINING_TEXTS texts with personal data, a fixed
-    number whatever the size of the table; texts of over 10,000 characters are not used for that.
+    The tagger is trained on the driver from ``training_texts``.
     """
-    body = F.col(text)
-    sample = docs.where(F.length(body) <= 10_000).where(body.rlike(r"@[A-Za-z0-9-]+\.|\+[0-9]|[0-9]\.[0-9]+\.[0-9]|[0-9]{4}"))
-    chosen = sample.select(body.alias("text"), F.xxhash64(body).alias("order")).orderBy("order", "text").limit(TRAINING_TEXTS)
-    tagger = train([row["text"] for row in chosen.collect()])
+    tagger = train(training_texts(docs.select(F.col(text).alias("text"))))
 
     def find(texts: pa.Array) -> list[pa.Array]:
         texts = texts.to_pylist()
