@@ -37,8 +37,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not base:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        base = tempfile.mkdtemp(prefix="platterflow-")
-        spark.conf.set("spark.checkpoint.dir", base)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="platterflow-"))
+        base = spark.sparkContext.getCheckpointDir()
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
@@ -61,12 +61,12 @@ def ship_package(spark: SparkSession) -> None:
     """
     if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
         return
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(shared_dir(spark))
+    system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if system.getUri().getScheme() != "file":
         spark.conf.set(_SHIPPED_FLAG, "true")
         return
+    base = system.makeQualified(folder).toUri().getPath()
     import os
     import zipfile
 
