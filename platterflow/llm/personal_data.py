@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from platterflow.llm.sequence_tagger import Tagger
+from platterflow.llm.tables import saved
 from platterflow.llm.text_batches import map_texts
 
 KINDS = ("email", "ip", "card", "phone")
@@ -250,7 +251,7 @@ def training_texts(texts: DataFrame) -> list[str]:
     places = [F.regexp_instr("text", F.lit(pattern)).alias("place") for pattern in EXAMPLES.values()]
     near = F.expr(f"substring(text, greatest(1, place - {2 * WINDOW}), {4 * WINDOW})")
     examples = texts.select("text", F.explode(F.array(*places)).alias("place")).where("place > 0").select(near.alias("near"))
-    picked = examples.select("near", F.pmod(F.xxhash64("near"), F.lit(1 << 40)).alias("order"))
+    picked = saved(examples.select("near", F.pmod(F.xxhash64("near"), F.lit(1 << 40)).alias("order")), "examples")
     share = min(1.0, 2 * TRAINING_TEXTS / max(1, picked.count()))
     chosen = picked.where(F.col("order") <= int(share * (1 << 40))).distinct().orderBy("order", "near").limit(TRAINING_TEXTS)
     return [row["near"] for row in chosen.collect()]
