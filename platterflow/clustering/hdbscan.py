@@ -10,21 +10,24 @@ Spark steps:
    (Prim's algorithm on the dense pair matrix).  Every edge of the full
    graph missing from this union is bridged inside its own pair by edges no
    heavier, so the union holds a minimum spanning tree of the whole graph.
-3. The union is reduced in rounds: edges are grouped by halved block pair and
-   each group is cut to its minimum spanning forest (Kruskal), until one
-   group remains.  Each round's edges are checkpointed to cut the lineage.
-4. The last tree (n - 1 edges over n points) is condensed with the minimum
-   cluster size and clusters are chosen by excess of mass, the root allowed
-   to be the only cluster.  This step is sequential over the tree and runs in
-   one task; n counts the clustered items (labels), and ``max_points`` guards it.
-5. Clusters are numbered by their smallest key; -1 is noise.
+3. ``spanning_forest`` cuts the union down to that tree by Borůvka's rounds:
+   joins and grouped minima.
+4. The tree's edges are merged from the lightest to the heaviest, in batches
+   of at most ``BATCH_EDGES``.  The edges of a batch fall into pieces that do
+   not touch, and each piece is one task.  A piece needs only a few numbers of
+   every part merged before, so no task holds more than one batch.
+5. A cluster is chosen by excess of mass as soon as it is complete; a point
+   belongs to the topmost chosen cluster above it.  The root may be chosen.
+6. Clusters are numbered by their smallest key; -1 is noise.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platterflow.clustering.neighbours import (
@@ -35,14 +38,19 @@ from platterflow.clustering.neighbours import (
     pairwise_distances,
     to_block_pairs,
 )
-from platterflow.session import ship_package
+from platterflow.operators.numbering import number_in_order
+from platterflow.session import shared_dir, ship_package
 
 NOISE = -1
 DEFAULT_MIN_CLUSTER_SIZE = 5
-# Largest point count condensed in the single final task.
-DEFAULT_MAX_POINTS = 5_000_000
+# Tree edges merged in one batch, and so the most that one task holds.
+BATCH_EDGES = 500_000
 
-EDGE_SCHEMA = "gi int, gj int, u long, v long, w double"
+# What later merges need to know of a part: its size, its open cluster with the summed densities
+# at which points joined it (``endless`` counts those at distance 0), and the best result below it.
+STATE = "size long, cluster long, mass double, endless long, below double"
+# One row per part merged in a batch (where it went) or per finished cluster.
+MERGED = f"old long, part long, entered long, {STATE}, closed long, parent long, chosen boolean"
 
 
 def core_distances(points: DataFrame, min_samples: int, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
@@ -84,252 +92,217 @@ def _pair_tree_kernel(pdf: pd.DataFrame) -> pd.DataFrame:
     core = pdf["core"].to_numpy(dtype=float)
     mreach = np.maximum(pairwise_distances(x, x), np.maximum(core[:, None], core[None, :]))
     frm, to, w = prim_tree(mreach)
-    lo, hi = int(pdf["pair_lo"].iloc[0]), int(pdf["pair_hi"].iloc[0])
     u, v = keys[frm], keys[to]
-    return pd.DataFrame({
-        "gi": np.full(len(w), lo, "int32"), "gj": np.full(len(w), hi, "int32"),
-        "u": np.minimum(u, v), "v": np.maximum(u, v), "w": w,
-    })
-
-
-class _UnionFind:
-    def __init__(self):
-        self.parent: dict = {}
-
-    def find(self, a):
-        p = self.parent
-        p.setdefault(a, a)
-        root = a
-        while p[root] != root:
-            root = p[root]
-        while p[a] != root:
-            p[a], a = root, p[a]
-        return root
-
-    def union(self, a, b) -> bool:
-        ra, rb = self.find(a), self.find(b)
-        if ra == rb:
-            return False
-        self.parent[ra] = rb
-        return True
-
+    return pd.DataFrame({"u": np.minimum(u, v), "v": np.maximum(u, v), "w": w})
 
-def kruskal_forest(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Minimum spanning forest of an edge list (ties by the endpoint ids)."""
-    pdf = pdf.sort_values(["w", "u", "v"], kind="mergesort")
-    uf = _UnionFind()
-    keep = [uf.union(a, b) for a, b in zip(pdf["u"].to_numpy(), pdf["v"].to_numpy(), strict=True)]
-    return pdf[np.array(keep, bool)] if len(pdf) else pdf
 
+def spanning_forest(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Minimum spanning forest (u, v, w) of ``edges`` and the tree (node, part) of every node.
 
-def _merge_round(pdf: pd.DataFrame) -> pd.DataFrame:
-    return kruskal_forest(pdf)[["gi", "gj", "u", "v", "w"]]
+    In each round every part takes its lightest edge to another part, and parts that are linked
+    this way become one.  At least half of the parts vanish per round.
+    """
+    live = edges.select("u", "v", "w", F.col("u").alias("a"), F.col("v").alias("b")).checkpoint()
+    nodes = live.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    members = nodes.withColumn("part", F.col("node"))
+    forest = live.select("u", "v", "w").limit(0)
+    while not live.isEmpty():
+        ways = F.explode(F.array(F.struct(F.col("a").alias("part"), F.col("b").alias("other")),
+                                 F.struct(F.col("b").alias("part"), F.col("a").alias("other"))))
+        picks = (
+            live.select("w", "u", "v", ways.alias("way"))
+            .groupBy("way.part").agg(F.min(F.struct("w", "u", "v", "way.other")).alias("edge"))
+            .select("part", "edge.*").checkpoint()
+        )
+        forest = forest.unionByName(picks.select("u", "v", "w").distinct()).checkpoint()
+        back = picks.select(F.col("part").alias("other"), F.col("other").alias("back"))
+        # Two parts that picked each other would form a circle; the smaller one is the root.
+        is_root = (F.col("back") == F.col("part")) & (F.col("part") < F.col("other"))
+        up = picks.join(back, "other").select("part", F.when(is_root, F.col("part")).otherwise(F.col("other")).alias("up")).checkpoint()
+        while True:
+            above = up.select(F.col("part").alias("up"), F.col("up").alias("top"))
+            further = up.join(above, "up").select("part", F.col("top").alias("up"), (F.col("top") != F.col("up")).alias("moved")).checkpoint()
+            up = further.select("part", "up")
+            if further.where("moved").isEmpty():
+                break
+        members = members.join(up, "part", "left").select("node", F.coalesce("up", "part").alias("part")).checkpoint()
+        live = (
+            live.join(up.select(F.col("part").alias("a"), F.col("up").alias("new_a")), "a")
+            .join(up.select(F.col("part").alias("b"), F.col("up").alias("new_b")), "b")
+            .where("new_a != new_b")
+            .select("u", "v", "w", F.col("new_a").alias("a"), F.col("new_b").alias("b")).checkpoint()
+        )
+    return forest, members
 
 
 def spanning_tree(points: DataFrame, blocks: int) -> DataFrame:
     """Minimum spanning tree (u, v, w) of the mutual reachability graph of ``points``
     (columns key, vec, core)."""
     paired = to_block_pairs(assign_blocks(points, blocks), blocks)
-    edges = paired.groupBy("pair_lo", "pair_hi").applyInPandas(_pair_tree_kernel, EDGE_SCHEMA)
-    groups = blocks
-    while True:
-        edges = edges.checkpoint()
-        if groups <= 1:
-            break
-        groups = (groups + 1) // 2
-        edges = (
-            edges.withColumn("gi", (F.col("gi") / 2).cast("int"))
-            .withColumn("gj", (F.col("gj") / 2).cast("int"))
-            .groupBy("gi", "gj")
-            .applyInPandas(_merge_round, EDGE_SCHEMA)
-        )
-    # One group left: its forest is the tree.
-    return edges.withColumn("gi", F.lit(0)).withColumn("gj", F.lit(0)).groupBy("gi", "gj").applyInPandas(
-        _merge_round, EDGE_SCHEMA
-    ).select("u", "v", "w")
-
-
-def condense_and_select(
-    ids: np.ndarray, u: np.ndarray, v: np.ndarray, w: np.ndarray, min_cluster_size: int, allow_single_cluster: bool
-) -> np.ndarray:
-    """Cluster id (0-based by selection order, -1 noise) per entry of ``ids`` from a spanning tree."""
-    n = len(ids)
-    labels = np.full(n, NOISE)
-    if n < min_cluster_size or n == 0:
-        return labels
-    pos = {k: i for i, k in enumerate(ids)}
-    order = np.lexsort((v, u, w))
-    # Single-linkage tree: node n+i joins the two components merged by the i-th edge.
-    parent = np.arange(2 * n - 1)
-    left = np.zeros(n - 1, int)
-    right = np.zeros(n - 1, int)
-    height = np.zeros(n - 1)
-    size = np.ones(2 * n - 1, int)
-
-    def find(a):
-        root = a
-        while parent[root] != root:
-            root = parent[root]
-        while parent[a] != root:
-            parent[a], a = root, parent[a]
-        return root
-
-    made = 0
-    for e in order:
-        a, b = find(pos[u[e]]), find(pos[v[e]])
-        if a == b:
-            continue
-        node = n + made
-        left[made], right[made], height[made] = a, b, w[e]
-        size[node] = size[a] + size[b]
-        parent[a] = parent[b] = node
-        made += 1
-    if made != n - 1:
-        raise ValueError("the spanning tree does not connect every point")
-
-    def leaves(node):
-        out, stack = [], [node]
-        while stack:
-            x = stack.pop()
-            if x < n:
-                out.append(x)
-            else:
-                stack.extend((left[x - n], right[x - n]))
-        return out
-
-    with np.errstate(divide="ignore"):
-        lam_of = np.where(height > 0, 1.0 / height, np.inf)
-    # Condensed tree: cluster 0 is the root; points fall out of clusters at some lambda.
-    birth = [0.0]
-    cluster_parent = [-1]
-    point_cluster = np.zeros(n, int)
-    point_lambda = np.zeros(n)
-    stack = [(2 * n - 2, 0)]
-    while stack:
-        node, c = stack.pop()
-        if node < n:
-            point_cluster[node], point_lambda[node] = c, birth[c]
-            continue
-        i = node - n
-        lam = lam_of[i]
-        a, b = left[i], right[i]
-        big_a, big_b = size[a] >= min_cluster_size, size[b] >= min_cluster_size
-        if big_a and big_b:
-            for child in (a, b):
-                birth.append(lam)
-                cluster_parent.append(c)
-                stack.append((child, len(birth) - 1))
-            continue
-        for child, big in ((a, big_a), (b, big_b)):
-            if big:
-                stack.append((child, c))
-            else:
-                for p in leaves(child):
-                    point_cluster[p], point_lambda[p] = c, lam
-    k = len(birth)
-    birth_arr = np.array(birth)
-    parents = np.array(cluster_parent)
-    children = [[] for _ in range(k)]
-    for c in range(1, k):
-        children[parents[c]].append(c)
-    stability = np.zeros(k)
-    with np.errstate(invalid="ignore"):
-        np.add.at(stability, point_cluster, point_lambda - birth_arr[point_cluster])
-        # A split removes the child's points from the parent at the child's birth.
-        subtree_points = np.zeros(k)
-        np.add.at(subtree_points, point_cluster, 1)
-        for c in range(k - 1, 0, -1):
-            subtree_points[parents[c]] += subtree_points[c]
-        for c in range(1, k):
-            stability[parents[c]] += (birth_arr[c] - birth_arr[parents[c]]) * subtree_points[c]
-    stability = np.nan_to_num(stability, nan=0.0)
-    # Excess of mass, bottom-up: a cluster is chosen when its own stability is at least
-    # the best its descendants can offer.  Children have larger ids than their parents,
-    # so a reverse sweep sees every child first.
-    chosen = np.zeros(k, bool)
-    best = stability.copy()
-    for c in range(k - 1, -1, -1):
-        kids = children[c]
-        below = sum(best[x] for x in kids)
-        if not kids or best[c] >= below:
-            chosen[c] = True
+    edges = paired.groupBy("pair_lo", "pair_hi").applyInPandas(_pair_tree_kernel, "u long, v long, w double")
+    # A single block's tree is already the whole one.
+    return edges if blocks == 1 else spanning_forest(edges)[0]
+
+
+class _Part:
+    """A set of joined points while edges are merged, lightest first."""
+
+    def __init__(self, size, cluster, mass, endless, below):
+        self.size, self.cluster, self.mass, self.endless, self.below = size, cluster, mass, endless, below
+        self.waiting = []  # parts of this batch whose points are in no cluster yet
+
+    def take_in(self, points: int, density: float) -> None:
+        if math.isinf(density):
+            self.endless += points
         else:
-            best[c] = below
-    if not allow_single_cluster:
-        chosen[0] = False
-    # Top-down: a chosen cluster is selected unless an ancestor was chosen.
-    blocked = np.zeros(k, bool)
-    selected = np.zeros(k, bool)
-    owner = np.full(k, -1)
-    for c in range(k):
-        p = parents[c]
-        if p >= 0:
-            blocked[c] = blocked[p] or chosen[p]
-        selected[c] = chosen[c] and not blocked[c]
-        # Each cluster's points belong to its nearest selected ancestor (or itself).
-        owner[c] = c if selected[c] else (owner[p] if p >= 0 else -1)
-    point_owner = owner[point_cluster]
-    if selected[0]:
-        root_lambdas = [point_lambda[p] for p in range(n) if point_cluster[p] == 0]
-        root_lambdas += [birth_arr[c] for c in children[0]]
-        cut = max(root_lambdas) if root_lambdas else 0.0
-        in_root = point_owner == 0
-        point_owner = np.where(in_root & (point_lambda < cut), -1, point_owner)
-    # Number clusters by their smallest member id (ids arrive sorted by key).
-    numbering: dict = {}
-    for p in range(n):
-        o = point_owner[p]
-        if o >= 0 and o not in numbering:
-            numbering[o] = len(numbering)
-        labels[p] = numbering[o] if o >= 0 else NOISE
-    return labels
-
-
-def _condense_kernel(min_cluster_size: int, allow_single_cluster: bool):
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        points = pdf[pdf["kind"] == "point"].sort_values("u")
-        tree = pdf[pdf["kind"] == "edge"]
-        ids = points["u"].to_numpy()
-        labels = condense_and_select(
-            ids, tree["u"].to_numpy(), tree["v"].to_numpy(), tree["w"].to_numpy(), min_cluster_size, allow_single_cluster
-        )
-        return pd.DataFrame({"id": ids, "cluster": labels.astype("int32")})
+            self.mass += points * density
+
+    def close(self, density: float) -> tuple[float, bool]:
+        """Best result of the cluster that ends here, and whether it is the cluster itself."""
+        if math.isinf(density):
+            own = 0.0
+        elif self.endless:
+            own = math.inf
+        else:
+            own = self.mass - self.size * density
+        chosen = self.below is None or own >= self.below
+        return (max(own, 0.0) if chosen else self.below), chosen
+
+
+def _merge_kernel(min_cluster_size: int, last: bool):
+    def kernel(edges: pd.DataFrame) -> pd.DataFrame:
+        return merge_piece(edges, min_cluster_size, last)
 
     return kernel
 
 
+def merge_piece(edges: pd.DataFrame, min_cluster_size: int, last: bool) -> pd.DataFrame:
+    """Merge connected edges (rank, w, a, b and the states of both ends) in the order of their rank."""
+    fields = [name.split()[0] for name in STATE.split(", ")]
+    edges = edges.sort_values("rank")
+    parts, leads, out = {}, {}, []
+    for end in "ab":
+        for key, *state in edges.drop_duplicates(end)[[end, *(f"{end}_{f}" for f in fields)]].itertuples(index=False):
+            if key not in parts:
+                size, cluster, mass, endless, below = (None if pd.isna(x) else x for x in state)
+                parts[key] = _Part(int(size or 1), cluster, mass or 0.0, int(endless or 0), below)
+                leads[key] = key
+                if cluster is None:
+                    parts[key].waiting.append(key)
+    started, entered = list(parts), {}
+
+    def lead(key):
+        while leads[key] != key:
+            leads[key] = key = leads[leads[key]]
+        return key
+
+    for rank, w, a, b in edges[["rank", "w", "a", "b"]].itertuples(index=False):
+        density = 1 / w if w > 0 else math.inf
+        a, b = lead(a), lead(b)
+        big, small = (parts[a], parts[b]) if parts[a].size >= parts[b].size else (parts[b], parts[a])
+        if small.size >= min_cluster_size:
+            ends = [part.close(density) for part in (big, small)]
+            out += [{"closed": part.cluster, "parent": rank, "chosen": chosen} for part, (_, chosen) in zip((big, small), ends)]
+            joined = _Part(big.size + small.size, rank, 0.0, 0, ends[0][0] + ends[1][0])
+            joined.take_in(joined.size, density)
+        else:
+            joined = _Part(big.size + small.size, big.cluster, big.mass, big.endless, big.below)
+            joined.waiting = big.waiting + small.waiting
+            if big.cluster is not None:
+                joined.take_in(small.size, density)
+            elif joined.size >= min_cluster_size:
+                joined.cluster = rank
+                joined.take_in(joined.size, density)
+            if joined.cluster is not None:
+                entered.update(dict.fromkeys(joined.waiting, joined.cluster))
+                joined.waiting = []
+        leads[b] = a
+        parts[a] = joined
+        del parts[b]
+    if last:
+        out += [{"closed": part.cluster, "chosen": part.close(0.0)[1]} for part in parts.values() if part.cluster is not None]
+    for key in started:
+        part = parts[lead(key)]
+        out.append({"old": key, "part": lead(key), "entered": entered.get(key), **{f: getattr(part, f) for f in fields}})
+    columns = [name.split()[0] for name in MERGED.split(", ")]
+    table = pd.DataFrame(out, columns=columns)
+    whole = [name for name in columns if name not in ("mass", "below", "chosen")]
+    return table.astype(dict.fromkeys(whole, "Int64") | {"mass": float, "below": float, "chosen": "boolean"})
+
+
+def merge_tree(points: DataFrame, tree: DataFrame, min_cluster_size: int, batch_edges: int) -> tuple[DataFrame, DataFrame]:
+    """Condense a spanning tree: the cluster that each point (key) entered, and all clusters.
+
+    Clusters come as (closed, parent, chosen), where ``chosen`` says that a cluster is worth more
+    than everything chosen below it.
+    """
+    ranked, total = number_in_order(tree, ["w", "u", "v"], "rank")
+    members = points.select("key", F.col("key").alias("part"), F.lit(None).cast("long").alias("entered"))
+    fields = [name.split()[0] for name in STATE.split(", ")]
+    states = points.sparkSession.createDataFrame([], f"part long, {STATE}")
+    clusters = points.sparkSession.createDataFrame([], "closed long, parent long, chosen boolean")
+    batches = math.ceil(total / batch_edges)
+    for number in range(batches):
+        last = number == batches - 1
+        batch = ranked.where((F.col("rank") >= number * batch_edges) & (F.col("rank") < (number + 1) * batch_edges))
+        for end, node in (("a", "u"), ("b", "v")):
+            at = members.select(F.col("key").alias(node), F.col("part").alias(end))
+            known = states.select(F.col("part").alias(end), *[F.col(f).alias(f"{end}_{f}") for f in fields])
+            batch = batch.join(at, node).join(known, end, "left")
+        if last:
+            # The tree is connected, so its last edges are one piece.
+            batch = batch.withColumn("piece", F.lit(0))
+        else:
+            batch = batch.checkpoint()
+            pieces = spanning_forest(batch.select(F.col("a").alias("u"), F.col("b").alias("v"), "w"))[1]
+            batch = batch.join(pieces.select(F.col("node").alias("a"), F.col("part").alias("piece")), "a")
+        merged = batch.groupBy("piece").applyInPandas(_merge_kernel(min_cluster_size, last), MERGED).checkpoint()
+        moves = merged.where("old IS NOT NULL")
+        went = moves.select(F.col("old").alias("part"), F.col("part").alias("to"), F.col("entered").alias("now"))
+        members = members.join(went, "part", "left").select(
+            "key", F.coalesce("to", "part").alias("part"), F.coalesce("entered", "now").alias("entered")
+        ).checkpoint()
+        untouched = states.join(went, "part", "left_anti")
+        states = untouched.unionByName(moves.select("part", *fields).dropDuplicates(["part"])).checkpoint()
+        clusters = clusters.unionByName(merged.where("closed IS NOT NULL").select("closed", "parent", "chosen")).checkpoint()
+    return members.select("key", "entered"), clusters
+
+
+def topmost_chosen(clusters: DataFrame) -> DataFrame:
+    """(entered, top): the highest chosen cluster at or above each cluster; the distance looked up doubles per round."""
+    paths = clusters.select(F.col("closed").alias("entered"), F.col("parent").alias("up"), F.when(F.col("chosen"), F.col("closed")).alias("top"))
+    while not paths.where("up IS NOT NULL").isEmpty():
+        above = paths.select(F.col("entered").alias("up"), F.col("up").alias("next"), F.col("top").alias("higher"))
+        paths = paths.join(above, "up", "left").select("entered", F.col("next").alias("up"), F.coalesce("higher", "top").alias("top")).checkpoint()
+    return paths.select("entered", "top")
+
+
 def hdbscan(
     vectors: DataFrame,
     key: str = "label_name",
     min_cluster_size: int = DEFAULT_MIN_CLUSTER_SIZE,
     min_samples: int | None = None,
-    allow_single_cluster: bool = True,
     block_size: int = DEFAULT_BLOCK_SIZE,
-    max_points: int = DEFAULT_MAX_POINTS,
+    batch_edges: int = BATCH_EDGES,
 ) -> DataFrame:
     """(key, cluster) for every row of ``vectors`` (columns key, vec); -1 marks noise.
 
-    Keys are numbered in sorted order, so cluster numbers follow each
+    Points are numbered in the order of their keys, so cluster numbers follow each
     cluster's smallest key.
     """
-    min_samples = min_samples or min_cluster_size
-    ship_package(vectors.sparkSession)
-    numbered = vectors.select(
-        F.col(key).alias("_name"),
-        (F.row_number().over(Window.orderBy(key)) - 1).cast("long").alias("key"),
-        "vec",
-    ).checkpoint()
-    n = numbered.count()
-    if n > max_points:
-        raise ValueError(f"{n} points exceed the single-task condensing limit of {max_points}")
-    blocks = block_count(n, block_size)
-    points = core_distances(numbered.select("key", "vec"), min_samples, block_size).checkpoint()
-    tree = spanning_tree(points, blocks) if n > 1 else points.sparkSession.createDataFrame([], "u long, v long, w double")
-    everything = numbered.select(F.lit("point").alias("kind"), F.col("key").alias("u"), F.lit(None).cast("long").alias("v"),
-                                 F.lit(None).cast("double").alias("w")).unionByName(
-        tree.select(F.lit("edge").alias("kind"), "u", "v", "w")
-    )
-    labels = everything.groupBy(F.lit(0).alias("_all")).applyInPandas(
-        _condense_kernel(min_cluster_size, allow_single_cluster), "id long, cluster int"
+    spark = vectors.sparkSession
+    shared_dir(spark)
+    ship_package(spark)
+    numbered, n = number_in_order(vectors.select(F.col(key).alias("_name"), "vec"), ["_name"], "key")
+    if n < max(min_cluster_size, 2):
+        return numbered.select(F.col("_name").alias(key), F.lit(NOISE).alias("cluster"))
+    points = core_distances(numbered.select("key", "vec"), min_samples or min_cluster_size, block_size).checkpoint()
+    tree = spanning_tree(points, block_count(n, block_size))
+    members, clusters = merge_tree(points, tree, min_cluster_size, batch_edges)
+    found = members.join(topmost_chosen(clusters), "entered", "left").select("key", "top").checkpoint()
+    firsts = found.where("top IS NOT NULL").groupBy("top").agg(F.min("key").alias("first"))
+    order = number_in_order(firsts, ["first"], "cluster")[0].select("top", F.col("cluster").cast("int"))
+    return (
+        numbered.join(found, "key").join(order, "top", "left")
+        .select(F.col("_name").alias(key), F.coalesce("cluster", F.lit(NOISE)).alias("cluster"))
     )
-    return numbered.join(labels, numbered["key"] == labels["id"]).select(F.col("_name").alias(key), "cluster")

@@ -1,23 +1,20 @@
 """Truncated SVD of a sparse keyed matrix, without centring.
 
-For an n x d matrix X held as (key, feature_idx, value) rows:
-
-1. Spark aggregates the d x d Gram matrix XᵀX.  Rows are hash-partitioned by
-   key so each partition holds whole rows; a partition adds up the outer
-   products of its rows in blocks with NumPy and emits the non-zero upper
-   triangle, which Spark sums across partitions (map-side combined).
-2. The driver takes the top eigenpairs of the d x d matrix.  Its memory
-   depends on d only, never on the number of rows.
+For an n x d matrix X held as (key, feature_idx, value) rows, the top right
+singular vectors are the top eigenvectors of XᵀX.  They are found by block
+Krylov iteration with restarts:
+
+1. Spark multiplies a d x b block of directions by X and then by Xᵀ, in one
+   pass over the rows.  Each task adds up its own rows and Spark sums the
+   results as a tree, so no d x d matrix exists anywhere.
+2. The driver makes the products orthogonal, solves the small problem inside
+   their span and stops once every wanted vector is an eigenvector up to
+   ``TOLERANCE``.  It holds at most ``MAX_BLOCKS`` blocks of d x b numbers.
 3. Spark projects the rows: a join of the entries with the d x r loadings
    and a sum per (key, component).
 
 Singular values are the square roots of the eigenvalues.  Each component's
 sign is fixed so its largest-magnitude loading is positive.
-
-Above ``ARPACK_ABOVE`` features the d x d matrix would be too large for the
-driver; the fit then uses Spark MLlib's ``RowMatrix.computeSVD``, whose ARPACK
-iterations multiply by XᵀX in distributed passes and keep only d x k numbers
-on the driver.
 """
 
 from __future__ import annotations
@@ -28,55 +25,20 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from platterflow.clustering.vectors import feature_index
-from platterflow.session import ship_package
+from platterflow.session import shared_dir, ship_package
 
 DEFAULT_RANK = 50
-# Feature count above which the Gram matrix is not formed on the driver.
-ARPACK_ABOVE = 5000
 # Eigenvalues below this fraction of the largest are numerical zeros.
 ZERO_EIGEN_RATIO = 1e-12
-# Rows per dense block while accumulating a partition's Gram matrix.
-GRAM_BLOCK_ROWS = 2048
-
-GRAM_SCHEMA = T.StructType([
-    T.StructField("i", T.IntegerType()),
-    T.StructField("j", T.IntegerType()),
-    T.StructField("g", T.DoubleType()),
-])
-
-
-def _partition_gram(d: int):
-    def gram(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = list(batches)
-        if not parts:
-            return
-        rows = pd.concat(parts, ignore_index=True)
-        if rows.empty:
-            return
-        row_ids, local = np.unique(rows["row_key"].to_numpy(), return_inverse=True)
-        cols = rows["feature_idx"].to_numpy()
-        vals = rows["value"].to_numpy(dtype=float)
-        g = np.zeros((d, d))
-        order = np.argsort(local, kind="stable")
-        local, cols, vals = local[order], cols[order], vals[order]
-        for start in range(0, len(row_ids), GRAM_BLOCK_ROWS):
-            lo, hi = np.searchsorted(local, [start, start + GRAM_BLOCK_ROWS])
-            block = np.zeros((min(GRAM_BLOCK_ROWS, len(row_ids) - start), d))
-            np.add.at(block, (local[lo:hi] - start, cols[lo:hi]), vals[lo:hi])
-            g += block.T @ block
-        i, j = np.nonzero(np.triu(g))
-        yield pd.DataFrame({"i": i.astype("int32"), "j": j.astype("int32"), "g": g[i, j]})
-
-    return gram
-
-
-def gram_matrix(entries: DataFrame, d: int) -> DataFrame:
-    """Upper triangle of XᵀX as (i, j, g) rows from (row_key, feature_idx, value) rows."""
-    partials = entries.repartition("row_key").mapInPandas(_partition_gram(d), GRAM_SCHEMA)
-    return partials.groupBy("i", "j").agg(F.sum("g").alias("g"))
+# Largest accepted residual of an eigenvector, as a fraction of the largest eigenvalue.
+TOLERANCE = 1e-11
+# Directions multiplied at a time beyond the wanted rank; they speed up convergence.
+EXTRA_DIRECTIONS = 10
+# Blocks kept before the search restarts from its best directions.
+MAX_BLOCKS = 12
+MAX_PASSES = 500
 
 
 def _fix_signs(vectors: np.ndarray) -> np.ndarray:
@@ -85,54 +47,66 @@ def _fix_signs(vectors: np.ndarray) -> np.ndarray:
     return vectors * signs
 
 
-def _sparse_row(d: int):
-    def build(entries):
-        from pyspark.mllib.linalg import Vectors
-
-        pairs = {}
-        for e in entries:
-            pairs[e["feature_idx"]] = pairs.get(e["feature_idx"], 0.0) + e["value"]
-        return Vectors.sparse(d, sorted(pairs.items()))
-
-    return build
-
-
-def arpack_svd(entries: DataFrame, d: int, rank: int) -> tuple[np.ndarray, np.ndarray]:
-    """Top singular values and right singular vectors with MLlib's distributed ARPACK solver."""
-    from pyspark.mllib.linalg.distributed import RowMatrix
-
-    rows = entries.groupBy("row_key").agg(F.collect_list(F.struct("feature_idx", "value")).alias("e"))
-    build = _sparse_row(d)
-    matrix = RowMatrix(rows.rdd.map(lambda r: build(r["e"])))
-    result = matrix.computeSVD(rank, computeU=False)
-    values = np.zeros(rank)
-    found = result.s.toArray()
-    values[: len(found)] = found
-    vectors = np.zeros((d, rank))
-    vectors[:, : len(found)] = result.V.toArray()
-    return values, _fix_signs(vectors)
-
-
-def top_eigenpairs(gram_rows: pd.DataFrame, d: int, rank: int) -> tuple[np.ndarray, np.ndarray]:
-    """Singular values (descending) and right singular vectors (d x rank) from Gram rows."""
-    g = np.zeros((d, d))
-    i, j, v = gram_rows["i"].to_numpy(), gram_rows["j"].to_numpy(), gram_rows["g"].to_numpy()
-    g[i, j] = v
-    g[j, i] = v
-    eigval, eigvec = np.linalg.eigh(g)
-    order = np.argsort(eigval)[::-1][:rank]
-    eigval, eigvec = eigval[order], eigvec[:, order]
-    top = eigval[0] if len(eigval) else 0.0
-    eigval = np.where(eigval > top * ZERO_EIGEN_RATIO, eigval, 0.0)
-    return np.sqrt(eigval), _fix_signs(eigvec)
+def _partial_product(block: np.ndarray):
+    def product(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros_like(block)
+        for rows in batches:
+            if rows.empty:
+                continue
+            cols, values = np.concatenate(rows["cols"].to_numpy()), np.concatenate(rows["values"].to_numpy())
+            row = np.repeat(np.arange(len(rows)), rows["cols"].map(len))
+            for k in range(block.shape[1]):
+                projected = np.bincount(row, values * block[cols, k])
+                total[:, k] += np.bincount(cols, values * projected[row], minlength=len(block))
+        yield pd.DataFrame({"total": [total.tobytes()]})
+
+    return product
+
+
+def gram_product(rows: DataFrame, block: np.ndarray) -> np.ndarray:
+    """XᵀX times ``block``; ``rows`` has one row of X each, as arrays ``cols`` and ``values``."""
+    partial = rows.mapInPandas(_partial_product(np.ascontiguousarray(block)), "total binary")
+    total = partial.rdd.map(lambda part: np.frombuffer(part["total"])).treeReduce(np.add)
+    return total.reshape(block.shape)
+
+
+def _new_directions(block: np.ndarray, basis: np.ndarray, scale: float) -> np.ndarray:
+    """Orthonormal directions of ``block`` that ``basis`` does not span yet."""
+    for _ in range(2):
+        block = block - basis @ (basis.T @ block)
+    directions, sizes, _ = np.linalg.svd(block, full_matrices=False)
+    directions = directions[:, sizes > scale * ZERO_EIGEN_RATIO]
+    directions = directions - basis @ (basis.T @ directions)
+    return np.linalg.qr(directions)[0]
+
+
+def top_singular(rows: DataFrame, d: int, rank: int) -> tuple[np.ndarray, np.ndarray]:
+    """Top singular values (descending) and right singular vectors (d x rank)."""
+    width = min(d, rank + EXTRA_DIRECTIONS)
+    new = np.linalg.qr(np.random.default_rng(0).normal(size=(d, width)))[0]
+    basis, images = np.zeros((d, 0)), np.zeros((d, 0))
+    for _ in range(MAX_PASSES):
+        image = gram_product(rows, new)
+        basis, images = np.hstack([basis, new]), np.hstack([images, image])
+        inner = basis.T @ images
+        eigval, mix = np.linalg.eigh((inner + inner.T) / 2)
+        eigval, mix = eigval[::-1], mix[:, ::-1]
+        scale = max(eigval[0], np.finfo(float).tiny)
+        vectors = basis @ mix[:, :rank]
+        residual = np.linalg.norm(images @ mix[:, :rank] - vectors * eigval[:rank], axis=0).max()
+        new = _new_directions(image, basis, scale)
+        if residual <= TOLERANCE * scale or new.shape[1] == 0:
+            kept = np.where(eigval[:rank] > scale * ZERO_EIGEN_RATIO, eigval[:rank], 0.0)
+            return np.sqrt(kept), _fix_signs(vectors)
+        if basis.shape[1] > (MAX_BLOCKS - 1) * width:
+            basis, images = basis @ mix[:, : 2 * width], images @ mix[:, : 2 * width]
+    raise RuntimeError(f"singular vectors did not settle in {MAX_PASSES} passes")
 
 
 class TruncatedSVD:
     """Fit on a long (key, feature, value) table; exposes singular values and the embedding."""
 
-    def __init__(
-        self, vectors: DataFrame, key: str = "label_name", rank: int = DEFAULT_RANK, method: str = "auto"
-    ):
+    def __init__(self, vectors: DataFrame, key: str = "label_name", rank: int = DEFAULT_RANK):
         spark: SparkSession = vectors.sparkSession
         ship_package(spark)
         self.key = key
@@ -147,11 +121,12 @@ class TruncatedSVD:
         if self.rank == 0:
             self.singular_values = np.zeros(0)
             self.components = np.zeros((self.d, 0))
-        elif method == "arpack" or (method == "auto" and self.d > ARPACK_ABOVE):
-            self.singular_values, self.components = arpack_svd(self.entries, self.d, self.rank)
         else:
-            gram = gram_matrix(self.entries.select("row_key", "feature_idx", "value"), self.d).toArrow().to_pandas()
-            self.singular_values, self.components = top_eigenpairs(gram, self.d, self.rank)
+            shared_dir(spark)
+            entry = F.collect_list(F.struct("feature_idx", F.col("value").cast("double").alias("value")))
+            rows = self.entries.groupBy("row_key").agg(entry.alias("entries"))
+            rows = rows.select(F.col("entries.feature_idx").alias("cols"), F.col("entries.value").alias("values")).checkpoint()
+            self.singular_values, self.components = top_singular(rows, self.d, self.rank)
         feature_ids, component_ids = np.meshgrid(np.arange(self.d), np.arange(self.rank), indexing="ij")
         loadings = pd.DataFrame({
             "feature_idx": feature_ids.ravel().astype("int32"),

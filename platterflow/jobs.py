@@ -16,7 +16,7 @@ from platterflow.functions.durations import duration_reject_reason, duration_sec
 from platterflow.functions.lists import zip_shortest
 from platterflow.operators import editions
 from platterflow.operators.attach import capped_credits, label_lists
-from platterflow.plans import build, catalogue, facts, labels, links, reports, tempo
+from platterflow.plans import build, catalogue, facts, labels, links, reports, study, tempo
 from platterflow.session import work_dir
 from platterflow.sources.stages import save_stage
 from platterflow.sources.tables import Tables
@@ -421,6 +421,11 @@ def label_cluster_style_profile(spark: SparkSession, root: str) -> DataFrame:
     return labels.cluster_style_profile(space.clusters(), space.vectors)
 
 
+def label_study(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Save the fact table in ``folder`` and all label tables from it; report their row counts."""
+    return study.label_study(_fact_inputs(Tables(spark, root)), folder or work_dir(spark, "label_study"))
+
+
 def artist_runtime_median_approx(spark: SparkSession, root: str) -> DataFrame:
     """Sketch-based median runtime per artist with at least one runtime."""
     return catalogue.artist_runtime_median_approx(_full(Tables(spark, root)))

@@ -172,6 +172,16 @@ def fact_table(inputs: FactInputs) -> DataFrame:
     )
 
 
+def inputs_from_facts(fact_rows: DataFrame) -> FactInputs:
+    """Inputs with the distinct values per release of a saved fact table.
+
+    Label tables and distinct counts come out as from the dump tables; numbers of fact rows do not.
+    """
+    ids = fact_rows.select("release_id").distinct()
+    children = [fact_rows.select("release_id", name).distinct() for name in ("style", "genre", "artist_id", "label_name")]
+    return FactInputs(ids, *children)
+
+
 def fact_row_count(inputs: FactInputs) -> DataFrame:
     """One row ``rows``: the size of the fact table, from per-release child counts."""
     counts = (

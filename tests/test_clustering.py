@@ -1,11 +1,12 @@
 """Label vectors, SVD, nearest neighbours and HDBSCAN against brute-force NumPy."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from platterflow import jobs
-from platterflow.clustering.hdbscan import core_distances, hdbscan, prim_tree, spanning_tree
+from platterflow.clustering.hdbscan import core_distances, hdbscan, merge_piece, merge_tree, prim_tree, spanning_tree, topmost_chosen
 from platterflow.clustering.neighbours import k_nearest, pairwise_distances
 from platterflow.clustering.svd import TruncatedSVD
 from platterflow.clustering.vectors import l2_normalize, label_feature_pivot
@@ -157,17 +158,87 @@ def test_feature_vectors_sum_to_profiled_releases(spark, sf01):
     assert sums == counts
 
 
-def test_distributed_solver_matches_numpy(spark, sf01):
-    normalized = jobs.label_vectors_normalized(spark, sf01)
-    keys, x = dense(normalized)
-    svd = TruncatedSVD(normalized, rank=10, method="arpack")
-    want = np.linalg.svd(x, compute_uv=False)[:10]
-    np.testing.assert_allclose(svd.singular_values, want, rtol=1e-6)
-    emb = svd.embedding().toPandas().pivot(index="label_name", columns="component", values="value").loc[keys]
-    _, _, vt = np.linalg.svd(x, full_matrices=False)
-    proj = x @ vt[:10].T
-    got_d = pairwise_distances(emb.to_numpy(), emb.to_numpy())
-    np.testing.assert_allclose(got_d, pairwise_distances(proj, proj), rtol=1e-5, atol=1e-7)
+def test_solver_restarts_on_wide_matrices(spark, monkeypatch):
+    monkeypatch.setattr("platterflow.clustering.svd.MAX_BLOCKS", 3)
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(90, 70)) * 0.8 ** np.arange(70)
+    rows = [(f"l{i}", f"f{j:02d}", float(x[i, j])) for i in range(90) for j in range(70)]
+    svd = TruncatedSVD(spark.createDataFrame(rows, "label_name string, feature string, value double"), rank=4)
+    _, want, vt = np.linalg.svd(x)
+    np.testing.assert_allclose(svd.singular_values, want[:4], rtol=1e-9)
+    np.testing.assert_allclose(np.abs(np.sum(svd.components * vt[:4].T, axis=0)), 1, rtol=1e-9)
+
+
+def split_from_the_top(nodes, edges, smallest, birth=0.0):
+    """Excess of mass and clusters of a tree, by cutting its heaviest edge again and again."""
+    own, rest, below = 0.0, set(nodes), None
+    for i in range(len(edges) - 1, -1, -1):
+        w, u, v = edges[i]
+        if u not in rest:
+            continue
+        inside = [e for e in edges[:i] if e[1] in rest]
+        side = {u}
+        while grown := {n for e in inside for n in e[1:] if (e[1] in side) != (e[2] in side)} - side:
+            side |= grown
+        sides = sorted([side, rest - side], key=len)
+        if len(sides[0]) >= smallest:
+            own += len(rest) * (1 / w - birth)
+            below = [split_from_the_top(s, [e for e in inside if e[1] in s], smallest, 1 / w) for s in sides]
+            break
+        fallen = sides[0] if len(sides[1]) >= smallest else rest
+        own += len(fallen) * (1 / w - birth)
+        rest = rest - fallen
+        if not rest:
+            break
+    if below is None or own >= sum(mass for mass, _ in below):
+        return own, {frozenset(nodes)}
+    return sum(mass for mass, _ in below), set().union(*(found for _, found in below))
+
+
+def random_tree(seed, n=70):
+    rng = np.random.default_rng(seed)
+    return sorted((float(rng.integers(1, 1000)) + i / 1000, int(rng.integers(max(0, i - 6), i)), i) for i in range(1, n))
+
+
+def test_merging_matches_cutting_from_the_top():
+    for seed in range(40):
+        edges = random_tree(seed)
+        table = pd.DataFrame(edges, columns=["w", "a", "b"]).assign(rank=range(len(edges)))
+        for end in "ab":
+            table = table.assign(**{f"{end}_{field}": None for field in ("size", "cluster", "mass", "endless", "below")})
+        merged = merge_piece(table, 5, last=True)
+        clusters = merged[merged["closed"].notna()].set_index("closed")
+        got = {}
+        for point, cluster in merged.loc[merged["old"].notna(), ["old", "entered"]].itertuples(index=False):
+            top = None
+            while not pd.isna(cluster):
+                top = cluster if clusters.chosen[cluster] else top
+                cluster = clusters.parent[cluster]
+            got.setdefault(top, set()).add(point)
+        got.pop(None, None)
+        assert set(map(frozenset, got.values())) == {found for found in split_from_the_top(range(70), edges, 5)[1]}
+
+
+def test_merging_in_batches_changes_nothing(spark):
+    tree = spark.createDataFrame(random_tree(1), "w double, u long, v long")
+    points = spark.range(70).withColumnRenamed("id", "key")
+    found = []
+    for batch_edges in (1000, 40):
+        entered, clusters = merge_tree(points, tree, 5, batch_edges)
+        found.append(sorted(map(tuple, entered.join(topmost_chosen(clusters), "entered", "left").select("key", "top").collect())))
+    assert found[0] == found[1]
+
+
+def test_root_cluster_keeps_all_its_points(spark):
+    rows = [(f"p{i:02d}", [float(i)]) for i in range(9)] + [("q", [30.0])]
+    df = spark.createDataFrame(rows, "label_name string, vec array<double>")
+    assert {r.cluster for r in hdbscan(df).collect()} == {0}
+
+
+def test_equal_points_form_clusters(spark):
+    rows = [(f"p{i:02d}", [float(i // 7), 0.0]) for i in range(14)]
+    df = spark.createDataFrame(rows, "label_name string, vec array<double>")
+    assert [r.cluster for r in hdbscan(df).orderBy("label_name").collect()] == [0] * 7 + [1] * 7
 
 
 def test_cluster_style_profile_laws(spark, sf01):
