@@ -4,12 +4,14 @@ Messages of role ``tool_call`` hold ``{"id", "name", "arguments", "after"}`` and
 role ``tool`` hold ``{"id", "content"}``; ``after`` names the call whose result a call uses.
 Calls and results are hash-joined by conversation and identifier.  The order is topological:
 a call's ``step`` is the length of the chain of calls before it, found by doubling the
-distance to the ancestor in every round.  Arguments are checked against the tool's schema.
+distance to the ancestor in every round.  Arguments are checked against the tool's schema,
+which names a type for each: ``string``, ``bigint``, ``double`` or ``boolean``.
 
 Nothing is dropped.  Calls without a result, results without a call (role ``tool``), texts
 that are not JSON, unknown tools and calls in a cycle (``step`` NULL) are rows with their
 own ``status``.  Of repeated results of a call the first counts; the others are orphans.
-NULL texts give ``null`` contents.  An empty table gives an empty result.
+NULL texts give ``null`` contents.  An empty table gives an empty result.  Texts of any length
+are read whole.  Columns other than the four below are left out, whatever their names.
 """
 
 from __future__ import annotations
@@ -27,12 +29,22 @@ def canonical(json: Column) -> Column:
     return F.to_json(F.try_parse_json(json))
 
 
+def _has_kind(value: Column, kind: str) -> Column:
+    """Whether a JSON value is of the wanted type as it stands: ``"5"`` is no number, ``7`` no string.
+
+    Any number passes for ``double``.  JSON's null and missing values are of no type.
+    """
+    found = F.lower(F.schema_of_variant(value))
+    return F.coalesce(found.rlike("^(bigint|double|decimal)") if kind == "double" else found == kind, F.lit(False))
+
+
 def _argument_errors(arguments: Column, schemas: Mapping[str, Mapping[str, str]]) -> Column:
     """Names of missing or wrongly typed arguments; NULL for unknown tools."""
     checks = F.lit(None).cast("array<string>")
     for tool, wanted in schemas.items():
         wrong = [
-            F.when(F.try_variant_get(arguments, f"$.{name}", kind).isNull(), F.lit(name)) for name, kind in wanted.items()
+            F.when(~_has_kind(F.try_variant_get(arguments, f"$.{name}", "variant"), kind), F.lit(name))
+            for name, kind in wanted.items()
         ]
         checks = F.when(F.col("tool") == tool, F.array_compact(F.array(*wrong))).otherwise(checks)
     return checks

@@ -224,6 +224,23 @@ def test_repeated_tool_results_are_kept(spark):
     ]
 
 
+def test_argument_types_are_not_cast(spark):
+    # Made-up calls: the first is right, each other one has values of a wrong type.
+    tried = [
+        ('{"n":5,"s":"7","x":2,"b":true}', "no result"),
+        ('{"n":"5","s":7,"x":"2","b":"true"}', "bad arguments: n, s, x, b"),
+        ('{"n":1.7,"s":true,"x":1.5,"b":0}', "bad arguments: n, s, b"),
+        ('{"n":null,"s":["a"],"x":1e3}', "bad arguments: n, s, b"),
+        ('"text"', "bad arguments: n, s, x, b"),
+    ]
+    rows = [(1, i, "tool_call", f'{{"id":"{i}","name":"t","arguments":{a}}}', "more") for i, (a, _) in enumerate(tried)]
+    schema = "conv_id long, turn long, role string, text string, status string"
+    kinds = {"t": {"n": "bigint", "s": "string", "x": "double", "b": "boolean"}}
+    got = tool_calls.format_chats(spark.createDataFrame(rows, schema), kinds).orderBy("turn").collect()
+    assert [row.status for row in got] == [status for _, status in tried]
+    assert tool_calls.format_chats(spark.createDataFrame([], schema), kinds).count() == 0
+
+
 def test_tool_calls(spark):
     # Made-up calls: a chain, a bad argument, an unknown tool, a cycle, text that is not JSON, an orphaned result.
     def call(turn, key, after=None, name="add", arguments='{"y":2,"x":1}'):
