@@ -12,7 +12,10 @@ write, and is returned as a table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from platterflow.schemas import SCHEMAS
@@ -23,6 +26,9 @@ from platterflow.sources.stages import ROW_GROUP_ROWS, write_parquet
 # quoted empty cells then stay empty strings.  It never occurs in dump text.
 NULL_SENTINEL = "\u0001"
 
+# Files converted at the same time, so that small ones do not leave executors idle.
+FILES_AT_ONCE = 4
+
 STATUS_SCHEMA = T.StructType([
     T.StructField("table", T.StringType()),
     T.StructField("status", T.StringType()),
@@ -33,7 +39,7 @@ STATUS_SCHEMA = T.StructType([
 
 def csv_options(multiline: bool = True) -> dict[str, str]:
     """Reader options for dump CSVs.  ``multiline`` allows quoted line breaks but makes a
-    file one split; tables known to have no line breaks can turn it off."""
+    file one split."""
     return {
         "header": "true",
         "multiLine": "true" if multiline else "false",
@@ -48,10 +54,27 @@ def csv_options(multiline: bool = True) -> dict[str, str]:
     }
 
 
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether some value of a CSV file may hold a line break.
+
+    Such a value is quoted, so the line on which it begins has an odd number of quotes.  Finding
+    none takes one pass over the lines by many tasks, and then as many can parse the file.
+    """
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    broken = (quotes % 2 == 1) | line.rlike("\\r[\\s\\S]")
+    return not spark.read.option("lineSep", "\n").text(path).where(broken).isEmpty()
+
+
 def read_dump_csv(
-    spark: SparkSession, path: str, table: str | None = None, schema: T.StructType | None = None, multiline: bool = True
+    spark: SparkSession, path: str, table: str | None = None, schema: T.StructType | None = None, multiline: bool | None = None
 ) -> DataFrame:
-    """Read one dump CSV with its declared schema; the header must name the declared columns."""
+    """Read one dump CSV with its declared schema; the header must name the declared columns.
+
+    Files without line breaks inside values are split over tasks; ``multiline`` skips that check.
+    """
+    if multiline is None:
+        multiline = has_line_breaks(spark, path)
     schema = schema or (SCHEMAS.get(table) if table else None)
     reader = spark.read.options(**csv_options(multiline))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
@@ -67,21 +90,25 @@ def csv_files(spark: SparkSession, folder: str) -> list[str]:
     return [n for n in files.list_names(spark, base) if n.endswith(".csv") and files.is_file(spark, f"{base}/{n}")]
 
 
-def convert_csv_folder(spark: SparkSession, csv_dir: str, parquet_dir: str, multiline: bool = True) -> DataFrame:
-    """Convert every top-level CSV file to zstd Parquet in 70,000-row groups.
+def convert_csv_folder(
+    spark: SparkSession, csv_dir: str, parquet_dir: str, multiline: bool | None = None, at_once: int = FILES_AT_ONCE
+) -> DataFrame:
+    """Convert every top-level CSV file to zstd Parquet in 70,000-row groups, ``at_once`` files side by side.
 
     Returns one row per file: ``table``, ``status`` (ok or failed), ``rows``
     written (read back from the written table) and ``error``.
     """
-    report = []
-    for name in csv_files(spark, csv_dir):
+
+    def convert(name: str) -> tuple:
         table = name[: -len(".csv")]
         target = f"{parquet_dir.rstrip('/')}/{table}"
         try:
             df = read_dump_csv(spark, f"{csv_dir.rstrip('/')}/{name}", table, multiline=multiline)
             write_parquet(df, target, row_group_rows=ROW_GROUP_ROWS)
-            rows = spark.read.parquet(target).count()
-            report.append((table, "ok", rows, None))
+            return (table, "ok", spark.read.parquet(target).count(), None)
         except Exception as exc:  # one bad file must not stop the others
-            report.append((table, "failed", None, str(exc).strip() or type(exc).__name__))
+            return (table, "failed", None, str(exc).strip() or type(exc).__name__)
+
+    with ThreadPoolExecutor(at_once) as pool:
+        report = list(pool.map(convert, csv_files(spark, csv_dir)))
     return spark.createDataFrame(report, STATUS_SCHEMA)

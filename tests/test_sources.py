@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import types as T
 
 from platterflow.sources import files
-from platterflow.sources.csv_ingest import convert_csv_folder, read_dump_csv
+from platterflow.sources.csv_ingest import convert_csv_folder, has_line_breaks, read_dump_csv
 from platterflow.sources.stages import read_stage, replace_table, save_stage, write_parquet
 from platterflow.sources.upsert import upsert
 
@@ -29,6 +29,22 @@ def test_csv_keeps_surrounding_spaces(spark, tmp_path):
     assert read_dump_csv(spark, str(path), schema=SCHEMA).first().title == "  padded "
 
 
+@pytest.mark.parametrize(
+    ("body", "broken"),
+    [
+        ('1,"a ""b"" c"\n2,\n3,""\n', False), ('1,"a"\r\n2,b\r\n', False), ("", False),
+        ('1,"a\nb"\n2,c\n', True), ('1,"a ""\n"" b"\n2,c\n', True), ('1,"a\rb"\n2,c\n', True),
+    ],
+)
+def test_files_without_line_breaks_in_values_are_split(spark, tmp_path, body, broken):
+    path = tmp_path / "t.csv"
+    path.write_bytes(("k,v\r\n" if "\r\n" in body else "k,v\n").encode() + body.encode())
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
+    assert has_line_breaks(spark, str(path)) == broken
+    whole = read_dump_csv(spark, str(path), schema=schema, multiline=True).collect()
+    assert read_dump_csv(spark, str(path), schema=schema).collect() == whole
+
+
 def test_csv_folder_reports_each_file(spark, tmp_path):
     src = tmp_path / "csv"
     src.mkdir()
