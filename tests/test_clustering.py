@@ -10,6 +10,7 @@ from platterflow.clustering.hdbscan import core_distances, hdbscan, merge_piece,
 from platterflow.clustering.neighbours import k_nearest, pairwise_distances
 from platterflow.clustering.svd import TruncatedSVD
 from platterflow.clustering.vectors import l2_normalize, label_feature_pivot
+from platterflow.plans.labels import LabelSpace
 
 
 def dense(df, key="label_name"):
@@ -264,3 +265,10 @@ def test_wide_label_table_can_be_saved(spark, sf01, tmp_path):
     assert saved.count() == wide.count()
     names = [name.lower() for name in saved.columns]
     assert len(set(names)) == len(names)
+
+
+def test_no_labels_give_no_clusters(spark):
+    profiles = spark.createDataFrame([], "label_name string, style string, genre string, count long")
+    space = LabelSpace.from_profiles(profiles)
+    assert space.clusters().count() == 0
+    assert space.svd.singular_value_table().count() == 0
