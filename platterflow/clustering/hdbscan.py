@@ -6,12 +6,13 @@ Spark steps:
    other point (the farthest one when there are fewer), from the block-pair
    nearest-neighbour job.
 2. Per block pair, a pandas task builds the minimum spanning tree of the
-   pair's points under mutual reachability ``max(core(a), core(b), d(a, b))``
-   (Prim's algorithm on the dense pair matrix).  Every edge of the full
-   graph missing from this union is bridged inside its own pair by edges no
-   heavier, so the union holds a minimum spanning tree of the whole graph.
+   edges between the two blocks (or inside the one) under mutual
+   reachability ``max(core(a), core(b), d(a, b))`` (Prim's algorithm on the
+   dense pair matrix).  Every edge of the full graph missing from this union
+   is bridged inside its own pair by edges no heavier, so the union holds a
+   minimum spanning tree of the whole graph.
 3. ``spanning_forest`` cuts the union down to that tree by Borůvka's rounds:
-   joins and grouped minima.
+   joins and grouped minima, until one task can hold the remaining edges.
 4. The tree's edges are merged from the lightest to the heaviest, in batches
    of at most ``BATCH_EDGES``.  The edges of a batch fall into pieces that do
    not touch, and each piece is one task.  A piece needs only a few numbers of
@@ -35,11 +36,12 @@ from platterflow.clustering.neighbours import (
     assign_blocks,
     block_count,
     k_nearest,
-    pairwise_distances,
-    to_block_pairs,
+    pair_distances,
+    per_block_pair,
 )
 from platterflow.operators.numbering import number_in_order
 from platterflow.session import shared_dir, ship_package
+from platterflow.sources.stages import saved
 
 NOISE = -1
 DEFAULT_MIN_CLUSTER_SIZE = 5
@@ -87,61 +89,94 @@ def prim_tree(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _pair_tree_kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-    keys = pdf["key"].to_numpy()
-    x = np.stack(pdf["vec"].to_numpy()).astype(float)
+    keys, dist = pair_distances(pdf)
     core = pdf["core"].to_numpy(dtype=float)
-    mreach = np.maximum(pairwise_distances(x, x), np.maximum(core[:, None], core[None, :]))
-    frm, to, w = prim_tree(mreach)
+    frm, to, w = prim_tree(np.maximum(dist, np.maximum(core[:, None], core[None, :])))
     u, v = keys[frm], keys[to]
-    return pd.DataFrame({"u": np.minimum(u, v), "v": np.maximum(u, v), "w": w})
+    edges = pd.DataFrame({"u": np.minimum(u, v), "v": np.maximum(u, v), "w": w})
+    return edges[np.isfinite(w)]  # a pair with an empty block has no edges
 
 
-def spanning_forest(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+# One row per edge of the forest (u, v, w) or per part and the one that it went into (part, up).
+FOREST = "u long, v long, w double, part long, up long"
+
+
+def _forest_kernel(edges: pd.DataFrame) -> pd.DataFrame:
+    """Spanning forest of the edges between parts ``a`` and ``b``, lightest first."""
+    edges = edges.sort_values(["w", "u", "v"])
+    leads = {part: part for part in pd.unique(edges[["a", "b"]].to_numpy().ravel()).tolist()}
+
+    def lead(part):
+        while leads[part] != part:
+            leads[part] = part = leads[leads[part]]
+        return part
+
+    kept = np.zeros(len(edges), bool)
+    for i, (a, b) in enumerate(zip(edges["a"].tolist(), edges["b"].tolist())):
+        a, b = lead(a), lead(b)
+        if a != b:
+            leads[max(a, b)] = min(a, b)
+            kept[i] = True
+    moves = pd.DataFrame({"part": list(leads), "up": [lead(part) for part in leads]})
+    table = pd.concat([edges.loc[kept, ["u", "v", "w"]], moves])
+    return table.astype({name: "Int64" for name in ("u", "v", "part", "up")})
+
+
+def spanning_forest(edges: DataFrame, batch_edges: int = BATCH_EDGES) -> tuple[DataFrame, DataFrame]:
     """Minimum spanning forest (u, v, w) of ``edges`` and the tree (node, part) of every node.
 
     In each round every part takes its lightest edge to another part, and parts that are linked
-    this way become one.  At least half of the parts vanish per round.
+    this way become one.  At least half of the parts vanish per round.  One task finishes the
+    last ``batch_edges`` edges.
     """
-    live = edges.select("u", "v", "w", F.col("u").alias("a"), F.col("v").alias("b")).checkpoint()
-    nodes = live.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    members = nodes.withColumn("part", F.col("node"))
+    live = saved(edges.select("u", "v", "w", F.col("u").alias("a"), F.col("v").alias("b")), "live-edges")
+    members = live.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("part", F.col("node"))
     forest = live.select("u", "v", "w").limit(0)
-    while not live.isEmpty():
+
+    def moved(parts: DataFrame, up: DataFrame) -> DataFrame:
+        return parts.join(up, "part", "left").select("node", F.coalesce("up", "part").alias("part"))
+
+    while live.count() > batch_edges:
         ways = F.explode(F.array(F.struct(F.col("a").alias("part"), F.col("b").alias("other")),
                                  F.struct(F.col("b").alias("part"), F.col("a").alias("other"))))
-        picks = (
+        picks = saved(
             live.select("w", "u", "v", ways.alias("way"))
             .groupBy("way.part").agg(F.min(F.struct("w", "u", "v", "way.other")).alias("edge"))
-            .select("part", "edge.*").checkpoint()
+            .select("part", "edge.*"),
+            "lightest-edges",
         )
-        forest = forest.unionByName(picks.select("u", "v", "w").distinct()).checkpoint()
+        forest = forest.unionByName(picks.select("u", "v", "w").distinct())
         back = picks.select(F.col("part").alias("other"), F.col("other").alias("back"))
         # Two parts that picked each other would form a circle; the smaller one is the root.
         is_root = (F.col("back") == F.col("part")) & (F.col("part") < F.col("other"))
-        up = picks.join(back, "other").select("part", F.when(is_root, F.col("part")).otherwise(F.col("other")).alias("up")).checkpoint()
+        up = saved(picks.join(back, "other").select("part", F.when(is_root, F.col("part")).otherwise(F.col("other")).alias("up")), "parts")
         while True:
             above = up.select(F.col("part").alias("up"), F.col("up").alias("top"))
-            further = up.join(above, "up").select("part", F.col("top").alias("up"), (F.col("top") != F.col("up")).alias("moved")).checkpoint()
+            further = saved(
+                up.join(above, "up").select("part", F.col("top").alias("up"), (F.col("top") != F.col("up")).alias("moved")), "parts"
+            )
             up = further.select("part", "up")
             if further.where("moved").isEmpty():
                 break
-        members = members.join(up, "part", "left").select("node", F.coalesce("up", "part").alias("part")).checkpoint()
-        live = (
+        members = saved(moved(members, up), "members")
+        live = saved(
             live.join(up.select(F.col("part").alias("a"), F.col("up").alias("new_a")), "a")
             .join(up.select(F.col("part").alias("b"), F.col("up").alias("new_b")), "b")
             .where("new_a != new_b")
-            .select("u", "v", "w", F.col("new_a").alias("a"), F.col("new_b").alias("b")).checkpoint()
+            .select("u", "v", "w", F.col("new_a").alias("a"), F.col("new_b").alias("b")),
+            "live-edges",
         )
-    return forest, members
+    rest = saved(live.withColumn("piece", F.lit(0)).groupBy("piece").applyInPandas(_forest_kernel, FOREST), "last-edges")
+    forest = forest.unionByName(rest.where("part IS NULL").select("u", "v", "w"))
+    return forest, moved(members, rest.where("part IS NOT NULL").select("part", "up"))
 
 
-def spanning_tree(points: DataFrame, blocks: int) -> DataFrame:
+def spanning_tree(points: DataFrame, blocks: int, batch_edges: int = BATCH_EDGES) -> DataFrame:
     """Minimum spanning tree (u, v, w) of the mutual reachability graph of ``points``
     (columns key, vec, core)."""
-    paired = to_block_pairs(assign_blocks(points, blocks), blocks)
-    edges = paired.groupBy("pair_lo", "pair_hi").applyInPandas(_pair_tree_kernel, "u long, v long, w double")
+    edges = per_block_pair(assign_blocks(points, blocks), blocks, _pair_tree_kernel, "u long, v long, w double")
     # A single block's tree is already the whole one.
-    return edges if blocks == 1 else spanning_forest(edges)[0]
+    return edges if blocks == 1 else spanning_forest(edges, batch_edges)[0]
 
 
 class _Part:
@@ -253,18 +288,21 @@ def merge_tree(points: DataFrame, tree: DataFrame, min_cluster_size: int, batch_
             # The tree is connected, so its last edges are one piece.
             batch = batch.withColumn("piece", F.lit(0))
         else:
-            batch = batch.checkpoint()
-            pieces = spanning_forest(batch.select(F.col("a").alias("u"), F.col("b").alias("v"), "w"))[1]
+            batch = saved(batch, "batch-edges")
+            pieces = spanning_forest(batch.select(F.col("a").alias("u"), F.col("b").alias("v"), "w"), batch_edges)[1]
             batch = batch.join(pieces.select(F.col("node").alias("a"), F.col("part").alias("piece")), "a")
-        merged = batch.groupBy("piece").applyInPandas(_merge_kernel(min_cluster_size, last), MERGED).checkpoint()
+        merged = saved(batch.groupBy("piece").applyInPandas(_merge_kernel(min_cluster_size, last), MERGED), "merged-parts")
         moves = merged.where("old IS NOT NULL")
         went = moves.select(F.col("old").alias("part"), F.col("part").alias("to"), F.col("entered").alias("now"))
-        members = members.join(went, "part", "left").select(
-            "key", F.coalesce("to", "part").alias("part"), F.coalesce("entered", "now").alias("entered")
-        ).checkpoint()
+        members = saved(
+            members.join(went, "part", "left").select(
+                "key", F.coalesce("to", "part").alias("part"), F.coalesce("entered", "now").alias("entered")
+            ),
+            "members",
+        )
         untouched = states.join(went, "part", "left_anti")
-        states = untouched.unionByName(moves.select("part", *fields).dropDuplicates(["part"])).checkpoint()
-        clusters = clusters.unionByName(merged.where("closed IS NOT NULL").select("closed", "parent", "chosen")).checkpoint()
+        states = saved(untouched.unionByName(moves.select("part", *fields).dropDuplicates(["part"])), "part-states")
+        clusters = clusters.unionByName(merged.where("closed IS NOT NULL").select("closed", "parent", "chosen"))
     return members.select("key", "entered"), clusters
 
 
@@ -273,7 +311,9 @@ def topmost_chosen(clusters: DataFrame) -> DataFrame:
     paths = clusters.select(F.col("closed").alias("entered"), F.col("parent").alias("up"), F.when(F.col("chosen"), F.col("closed")).alias("top"))
     while not paths.where("up IS NOT NULL").isEmpty():
         above = paths.select(F.col("entered").alias("up"), F.col("up").alias("next"), F.col("top").alias("higher"))
-        paths = paths.join(above, "up", "left").select("entered", F.col("next").alias("up"), F.coalesce("higher", "top").alias("top")).checkpoint()
+        paths = saved(
+            paths.join(above, "up", "left").select("entered", F.col("next").alias("up"), F.coalesce("higher", "top").alias("top")), "cluster-paths"
+        )
     return paths.select("entered", "top")
 
 
@@ -296,10 +336,10 @@ def hdbscan(
     numbered, n = number_in_order(vectors.select(F.col(key).alias("_name"), "vec"), ["_name"], "key")
     if n < max(min_cluster_size, 2):
         return numbered.select(F.col("_name").alias(key), F.lit(NOISE).alias("cluster"))
-    points = core_distances(numbered.select("key", "vec"), min_samples or min_cluster_size, block_size).checkpoint()
-    tree = spanning_tree(points, block_count(n, block_size))
+    points = saved(core_distances(numbered.select("key", "vec"), min_samples or min_cluster_size, block_size), "core-distances")
+    tree = spanning_tree(points, block_count(n, block_size), batch_edges)
     members, clusters = merge_tree(points, tree, min_cluster_size, batch_edges)
-    found = members.join(topmost_chosen(clusters), "entered", "left").select("key", "top").checkpoint()
+    found = saved(members.join(topmost_chosen(clusters), "entered", "left").select("key", "top"), "chosen-clusters")
     firsts = found.where("top IS NOT NULL").groupBy("top").agg(F.min("key").alias("first"))
     order = number_in_order(firsts, ["first"], "cluster")[0].select("top", F.col("cluster").cast("int"))
     return (

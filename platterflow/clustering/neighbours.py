@@ -11,6 +11,7 @@ B(B+1)/2 tasks of bounded size.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 from platterflow.session import ship_package
 
 DEFAULT_BLOCK_SIZE = 1024
-# Rows of one block compared at a time, bounding the difference tensor.
-DISTANCE_CHUNK = 64
+# Rows of one block compared at a time, so that their differences stay in the processor's cache.
+DISTANCE_CHUNK = 16
+# Most tasks that block pairs are dealt to.
+PAIR_TASKS = 2000
 
 
 def block_count(n: int, block_size: int = DEFAULT_BLOCK_SIZE) -> int:
@@ -42,26 +45,46 @@ def to_block_pairs(points: DataFrame, blocks: int) -> DataFrame:
     ).drop("_other")
 
 
+def per_block_pair(points: DataFrame, blocks: int, kernel: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """``kernel`` over the points of each block pair.
+
+    The pairs are dealt to a set number of tasks: they are small in bytes but long in work, and
+    Spark would otherwise put them together by their bytes.
+    """
+    pairs = blocks * (blocks + 1) // 2
+    paired = to_block_pairs(points, blocks).repartition(min(pairs, PAIR_TASKS), "pair_lo", "pair_hi")
+    return paired.groupBy("pair_lo", "pair_hi").applyInPandas(kernel, schema)
+
+
 def pairwise_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Euclidean distances between rows of ``a`` and ``b`` from exact differences."""
-    out = np.empty((len(a), len(b)))
+    out = np.zeros((len(a), len(b)))
+    columns = np.ascontiguousarray(b.T)
     for start in range(0, len(a), DISTANCE_CHUNK):
-        diff = a[start:start + DISTANCE_CHUNK, None, :] - b[None, :, :]
-        out[start:start + DISTANCE_CHUNK] = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
-    return out
+        rows, total = a[start:start + DISTANCE_CHUNK], out[start:start + DISTANCE_CHUNK]
+        diff = np.empty_like(total)
+        for k, column in enumerate(columns):
+            np.subtract(rows[:, k, None], column, out=diff)
+            np.multiply(diff, diff, out=diff)
+            total += diff
+    return np.sqrt(out, out=out)
 
 
 def pair_distances(pdf: pd.DataFrame):
-    """Keys, blocks and the distance matrix of one block pair; cross-block only
-    (or within the block, self excluded) entries are finite."""
+    """Keys and the distance matrix of one block pair; only entries across the two blocks
+    (or within the one block, self excluded) are finite."""
     keys = pdf["key"].to_numpy()
-    blocks = pdf["block"].to_numpy()
     x = np.stack(pdf["vec"].to_numpy()).astype(float) if len(pdf) else np.zeros((0, 0))
-    dist = pairwise_distances(x, x)
     lo, hi = int(pdf["pair_lo"].iloc[0]), int(pdf["pair_hi"].iloc[0])
-    if lo != hi:
-        dist[blocks[:, None] == blocks[None, :]] = np.inf
-    np.fill_diagonal(dist, np.inf)
+    if lo == hi:
+        dist = pairwise_distances(x, x)
+        np.fill_diagonal(dist, np.inf)
+        return keys, dist
+    low = pdf["block"].to_numpy() == lo
+    across = pairwise_distances(x[low], x[~low])
+    dist = np.full((len(x), len(x)), np.inf)
+    dist[np.ix_(low, ~low)] = across
+    dist[np.ix_(~low, low)] = across.T
     return keys, dist
 
 
@@ -90,9 +113,8 @@ def k_nearest(points: DataFrame, k: int, key_type: str = "string", block_size: i
     ship_package(points.sparkSession)
     n = points.count()
     blocks = block_count(n, block_size)
-    paired = to_block_pairs(assign_blocks(points.select("key", "vec"), blocks), blocks)
     schema = f"key {key_type}, neighbour {key_type}, distance double"
-    candidates = paired.groupBy("pair_lo", "pair_hi").applyInPandas(_knn_kernel(k), schema)
+    candidates = per_block_pair(assign_blocks(points.select("key", "vec"), blocks), blocks, _knn_kernel(k), schema)
     ranked = candidates.withColumn(
         "rank", F.row_number().over(Window.partitionBy("key").orderBy("distance", "neighbour"))
     )

@@ -84,6 +84,16 @@ def test_k_nearest_matches_brute_force(spark, block_size):
     assert len(got) == 60 * 5
 
 
+def test_rounds_of_a_spanning_tree_do_not_inflate_its_estimated_size(spark):
+    rng = np.random.default_rng(5)
+    points = [(i, x.tolist(), 0.0) for i, x in enumerate(rng.normal(size=(300, 3)))]
+    with_core = spark.createDataFrame(points, "key long, vec array<double>, core double")
+    tree = spanning_tree(with_core, 8, 100)
+    assert tree.count() == 299
+    # Planning time grows with the digits of this number.
+    assert tree._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**9
+
+
 def test_spanning_tree_weight_matches_full_prim(spark):
     x, points = _random_points(spark, 45, 3, 2)
     with_core = core_distances(points, 5, block_size=6)
