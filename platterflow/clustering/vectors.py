@@ -18,6 +18,8 @@ from platterflow.session import ship_package
 FEATURE_SEPARATOR = "|"
 # Column of the NULL feature in the wide table.
 NULL_FEATURE_COLUMN = "null"
+# Cells of the wide table that a task makes at a time.
+CELLS_AT_ONCE = 1 << 20
 
 
 def label_feature_vectors(label_profiles: DataFrame, sep: str = FEATURE_SEPARATOR) -> DataFrame:
@@ -51,8 +53,8 @@ def feature_index(vectors: DataFrame) -> DataFrame:
 def label_feature_pivot(vectors: DataFrame) -> DataFrame:
     """Wide label x feature table of summed values, 0 where absent.
 
-    Entries are hash-partitioned by label, so each label's entries sit in
-    one partition, and each partition is pivoted with pandas.  Spark's own
+    Entries are hash-partitioned and sorted by label, and pandas pivots
+    some labels at a time, so no task holds more than ``CELLS_AT_ONCE`` cells.  Spark's own
     pivot would plan one aggregate per feature column.  The NULL feature
     becomes the column ``null`` (real feature names always hold the
     separator).  The feature list (one entry per distinct feature) is
@@ -65,7 +67,8 @@ def label_feature_pivot(vectors: DataFrame) -> DataFrame:
     schema = T.StructType(
         [T.StructField("label_name", T.StringType())] + [T.StructField(name, value_type) for name in column_names(features)]
     )
-    long = vectors.select("label_name", named.alias("feature"), "value").repartition("label_name")
+    long = vectors.select("label_name", named.alias("feature"), "value").where("label_name IS NOT NULL")
+    long = long.repartition("label_name").sortWithinPartitions("label_name")
     return long.mapInPandas(_pivot_partition(features), schema)
 
 
@@ -86,15 +89,27 @@ def column_names(features: list[str]) -> list[str]:
 
 
 def _pivot_partition(features: list[str]):
+    names = ["label_name", *column_names(features)]
+    labels_at_once = max(1, CELLS_AT_ONCE // max(1, len(features)))
+
+    def wide(rows: pd.DataFrame) -> pd.DataFrame:
+        table = rows.pivot_table(index="label_name", columns="feature", values="value", aggfunc="sum", fill_value=0)
+        table = table.reindex(columns=features, fill_value=0).reset_index()
+        return table.set_axis(names, axis=1)
+
     def pivot(batches):
-        parts = [b for b in batches if len(b)]
-        if not parts:
-            return
-        rows = pd.concat(parts, ignore_index=True)
-        wide = rows.pivot_table(index="label_name", columns="feature", values="value", aggfunc="sum", fill_value=0)
-        wide = wide.reindex(columns=features, fill_value=0).reset_index()
-        wide = wide[["label_name", *features]]
-        wide.columns = ["label_name", *column_names(features)]
-        yield wide
+        held = None
+        for batch in batches:
+            held = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            if held.empty:
+                continue
+            number = (held["label_name"] != held["label_name"].shift()).cumsum() - 1
+            # The last label may go on in the next batch.
+            whole = number < number.iloc[-1]
+            for _, rows in held[whole].groupby(number[whole] // labels_at_once):
+                yield wide(rows)
+            held = held[~whole]
+        if held is not None and len(held):
+            yield wide(held)
 
     return pivot

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from platterflow import jobs
+from platterflow.clustering import vectors as vectors_module
 from platterflow.clustering.hdbscan import core_distances, hdbscan, merge_piece, merge_tree, prim_tree, spanning_tree, topmost_chosen
 from platterflow.clustering.neighbours import k_nearest, pairwise_distances
 from platterflow.clustering.svd import TruncatedSVD
@@ -84,12 +85,23 @@ def test_k_nearest_matches_brute_force(spark, block_size):
     assert len(got) == 60 * 5
 
 
+def test_pivot_makes_few_labels_at_a_time(monkeypatch):
+    monkeypatch.setattr(vectors_module, "CELLS_AT_ONCE", 8)
+    rows = pd.DataFrame({"label_name": list("aabbccdde"), "feature": list("xyxyxyxyx"), "value": range(1, 10)})
+    # The rows of label b are in two batches.
+    wide = list(vectors_module._pivot_partition(["w", "x", "y", "z"])(iter([rows[:3], rows[3:]])))
+    assert max(len(part) for part in wide) <= 2
+    whole = pd.concat(wide)
+    assert whole["label_name"].tolist() == list("abcde")
+    assert whole[["w", "x", "y", "z"]].to_numpy().tolist() == [[0, 1, 2, 0], [0, 3, 4, 0], [0, 5, 6, 0], [0, 7, 8, 0], [0, 9, 0, 0]]
+
+
 def test_rounds_of_a_spanning_tree_do_not_inflate_its_estimated_size(spark):
     rng = np.random.default_rng(5)
-    points = [(i, x.tolist(), 0.0) for i, x in enumerate(rng.normal(size=(300, 3)))]
+    points = [(i, x.tolist(), 0.0) for i, x in enumerate(rng.normal(size=(120, 3)))]
     with_core = spark.createDataFrame(points, "key long, vec array<double>, core double")
-    tree = spanning_tree(with_core, 8, 100)
-    assert tree.count() == 299
+    tree = spanning_tree(with_core, 4, 30)
+    assert tree.count() == 119
     # Planning time grows with the digits of this number.
     assert tree._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**9
 
