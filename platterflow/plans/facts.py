@@ -25,8 +25,7 @@ from platterflow.operators.distinct_counts import sketched_distinct_count
 from platterflow.operators.editions import first_editions
 from platterflow.operators.quantiles import approx_quantile, nearest_rank_quantile
 from platterflow.operators.skew import salted_semi_join
-from platterflow.session import work_dir
-from platterflow.sources.stages import save_stage
+from platterflow.sources.stages import saved
 
 # Artist id of the "Various" placeholder credited on compilations.
 COMPILATION_ARTIST = 194
@@ -139,8 +138,7 @@ def activity_quantile(inputs: FactInputs, quantile: float = OUTLIER_QUANTILE) ->
 def activity_quantile_approx(inputs: FactInputs, quantile: float = OUTLIER_QUANTILE) -> DataFrame:
     """Sketch-based quantile of per-artist activity counts for very large catalogues."""
     counts = activity_counts(inputs)
-    saved = save_stage(counts, work_dir(counts.sparkSession, "activity-counts"))
-    return approx_quantile(saved, "style_genre_count", quantile)
+    return approx_quantile(saved(counts, "activity-counts"), "style_genre_count", quantile)
 
 
 def trim_outlier_artists(inputs: FactInputs, quantile: float = OUTLIER_QUANTILE) -> FactInputs:
@@ -196,17 +194,17 @@ def fact_row_count(inputs: FactInputs) -> DataFrame:
 
 
 def release_summaries(inputs: FactInputs) -> DataFrame:
-    """One row per release that has fact rows: its smallest style and genre and its
-    distinct artists (NULL listed once).  Releases lacking any child table drop out."""
+    """One row per release that has fact rows: its smallest style and genre, its distinct
+    artists (NULL listed once) and real labels.  Releases lacking any child table drop out."""
     style = inputs.styles.groupBy("release_id").agg(F.min("style").alias("style"))
     genre = inputs.genres.groupBy("release_id").agg(F.min("genre").alias("genre"))
     artists = inputs.credits.groupBy("release_id").agg(distinct_keeping_nulls("artist_id").alias("artists"))
-    labelled = inputs.labels.select("release_id").distinct()
+    labels = inputs.labels.groupBy("release_id").agg(F.collect_set(F.when(is_real_label(), F.col("label_name"))).alias("labels"))
     return (
         inputs.ids.join(style, "release_id")
         .join(genre, "release_id")
         .join(artists, "release_id")
-        .join(labelled, "release_id", "left_semi")
+        .join(labels, "release_id")
     )
 
 
@@ -218,11 +216,13 @@ def fact_release_ids(inputs: FactInputs) -> DataFrame:
     return ids
 
 
-def real_label_pairs(inputs: FactInputs, fact_ids: DataFrame | None = None, prefix: str = NO_LABEL_PREFIX) -> DataFrame:
+def is_real_label(prefix: str = NO_LABEL_PREFIX) -> Column:
+    return F.col("label_name").isNotNull() & ~F.col("label_name").startswith(prefix)
+
+
+def real_label_pairs(inputs: FactInputs) -> DataFrame:
     """Distinct (release_id, label_name) of fact rows with a real label (not NULL, no prefix)."""
-    fact_ids = fact_release_ids(inputs) if fact_ids is None else fact_ids
-    labels = inputs.labels.where(F.col("label_name").isNotNull() & ~F.col("label_name").startswith(prefix))
-    return labels.join(fact_ids, "release_id", "left_semi").distinct()
+    return inputs.labels.where(is_real_label()).join(fact_release_ids(inputs), "release_id", "left_semi").distinct()
 
 
 def _frequent(pairs: DataFrame, min_releases: int) -> DataFrame:
@@ -241,8 +241,9 @@ def release_profiles(inputs: FactInputs, min_releases: int = MIN_LABEL_RELEASES)
     Every combination of a release's child rows is a fact row, so the smallest
     style, genre and frequent label are together one of its rows.
     """
-    summaries = release_summaries(inputs)
-    pairs = real_label_pairs(inputs, summaries.select("release_id"))
+    # Used three times below.
+    summaries = saved(release_summaries(inputs), "release-summaries")
+    pairs = summaries.select("release_id", F.explode("labels").alias("label_name")).distinct()
     frequent = _frequent(pairs, min_releases).select("label_name")
     # Large labels hold many releases: salt their rows for the label-keyed semi join.
     label = salted_semi_join(pairs, frequent, "label_name", salt_from="release_id").groupBy("release_id").agg(

@@ -234,3 +234,11 @@ def test_zip_stops_at_shortest(spark):
     df = spark.createDataFrame([([1, 2, 3], ["a", "b"], [True, False, True])], "a array<int>, b array<string>, c array<boolean>")
     out = df.select(zip_shortest(F.col("a"), F.col("b"), F.col("c"), names=["a", "b", "c"]).alias("z")).first().z
     assert [(x.a, x.b, x.c) for x in out] == [(1, "a", True), (2, "b", False)]
+
+
+def test_saved_children_are_read_once(spark):
+    children = [["a", None], ["g"], [1, 2, None], ["L", "Not On Label"]]
+    inputs = _inputs(spark, *children)
+    profiles = facts.release_profiles(inputs, min_releases=0)
+    assert [tuple(r) for r in profiles.collect()] == [(1, "a", "g", "L", [1, 2, None])]
+    assert profiles.inputFiles() and all("release-summaries" in file for file in profiles.inputFiles())
