@@ -10,8 +10,8 @@ Krylov iteration with restarts:
 2. The driver makes the products orthogonal, solves the small problem inside
    their span and stops once every wanted vector is an eigenvector up to
    ``TOLERANCE``.  It holds at most ``MAX_BLOCKS`` blocks of d x b numbers.
-3. Spark projects the rows: a join of the entries with the d x r loadings
-   and a sum per (key, component).
+3. Spark projects the rows: a join of the entries with the loadings of their
+   features and sums per key, one for each component.
 
 Singular values are the square roots of the eigenvalues.  Each component's
 sign is fixed so its largest-magnitude loading is positive.
@@ -127,31 +127,25 @@ class TruncatedSVD:
             rows = self.entries.groupBy("row_key").agg(entry.alias("entries"))
             rows = rows.select(F.col("entries.feature_idx").alias("cols"), F.col("entries.value").alias("values")).checkpoint()
             self.singular_values, self.components = top_singular(rows, self.d, self.rank)
-        feature_ids, component_ids = np.meshgrid(np.arange(self.d), np.arange(self.rank), indexing="ij")
-        loadings = pd.DataFrame({
-            "feature_idx": feature_ids.ravel().astype("int32"),
-            "component": (component_ids.ravel() + 1).astype("int32"),
-            "loading": self.components.ravel(),
-        })
+        loadings = pd.DataFrame({"feature_idx": np.arange(self.d, dtype="int32"), "loadings": list(self.components)})
         spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
-        self.loadings = spark.createDataFrame(loadings, "feature_idx int, component int, loading double")
+        self.loadings = spark.createDataFrame(loadings, "feature_idx int, loadings array<double>")
 
     def singular_value_table(self) -> DataFrame:
         spark = self.entries.sparkSession
         data = [(k + 1, float(s)) for k, s in enumerate(self.singular_values)]
         return spark.createDataFrame(data, "component int, singular_value double")
 
-    def embedding(self) -> DataFrame:
-        """One row per (key, component): the key's coordinate on that right singular vector."""
+    def points(self) -> DataFrame:
+        """(key, vec): the key's coordinates on all right singular vectors, in order."""
+        sums = [F.sum(F.col("value") * F.col("loadings")[k]) for k in range(self.rank)]
         return (
             self.entries.join(self.loadings, "feature_idx")
-            .groupBy(self.key, "component")
-            .agg(F.sum(F.col("value") * F.col("loading")).alias("value"))
+            .groupBy(self.key)
+            .agg(F.array(*sums).cast("array<double>").alias("vec"))
         )
 
-
-def embedding_vectors(embedding: DataFrame, key: str = "label_name") -> DataFrame:
-    """(key, vec) with the components in order as an array of doubles."""
-    return embedding.groupBy(key).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("component", "value"))), lambda s: s["value"]).alias("vec")
-    )
+    def embedding(self) -> DataFrame:
+        """One row per (key, component): the key's coordinate on that right singular vector."""
+        rows = self.points().select(self.key, F.posexplode("vec").alias("component", "value"))
+        return rows.withColumn("component", F.col("component") + 1)

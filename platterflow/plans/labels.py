@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from platterflow.clustering.hdbscan import NOISE, hdbscan
 from platterflow.clustering.neighbours import k_nearest
-from platterflow.clustering.svd import DEFAULT_RANK, TruncatedSVD, embedding_vectors
+from platterflow.clustering.svd import DEFAULT_RANK, TruncatedSVD
 from platterflow.clustering.vectors import l2_normalize, label_feature_vectors
 from platterflow.session import shared_dir
 
@@ -42,7 +42,7 @@ class LabelSpace:
         return self.svd.embedding()
 
     def points(self) -> DataFrame:
-        return embedding_vectors(self.embedding())
+        return self.svd.points()
 
     def nearest(self, k: int = NEIGHBOURS) -> DataFrame:
         pts = self.points().select(F.col("label_name").alias("key"), "vec")
