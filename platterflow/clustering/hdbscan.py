@@ -306,8 +306,24 @@ def merge_tree(points: DataFrame, tree: DataFrame, min_cluster_size: int, batch_
     return members.select("key", "entered"), clusters
 
 
-def topmost_chosen(clusters: DataFrame) -> DataFrame:
-    """(entered, top): the highest chosen cluster at or above each cluster; the distance looked up doubles per round."""
+def _topmost_kernel(clusters: pd.DataFrame) -> pd.DataFrame:
+    """The highest chosen cluster of each; a parent has a larger number than the clusters in it."""
+    tops: dict = {}
+    for closed, parent, chosen in clusters.sort_values("closed", ascending=False).itertuples(index=False):
+        higher = None if pd.isna(parent) else tops[parent]
+        tops[closed] = higher if higher is not None else closed if chosen else None
+    return pd.DataFrame({"entered": list(tops), "top": list(tops.values())}).astype("Int64")
+
+
+def topmost_chosen(clusters: DataFrame, batch_clusters: int = BATCH_EDGES) -> DataFrame:
+    """(entered, top): the highest chosen cluster at or above each cluster.
+
+    One task looks up to ``batch_clusters`` clusters through.  For more, rounds of joins double the
+    distance looked up.
+    """
+    if clusters.count() <= batch_clusters:
+        whole = clusters.select("closed", "parent", "chosen", F.lit(0).alias("piece")).groupBy("piece")
+        return whole.applyInPandas(lambda rows: _topmost_kernel(rows[["closed", "parent", "chosen"]]), "entered long, top long")
     paths = clusters.select(F.col("closed").alias("entered"), F.col("parent").alias("up"), F.when(F.col("chosen"), F.col("closed")).alias("top"))
     while not paths.where("up IS NOT NULL").isEmpty():
         above = paths.select(F.col("entered").alias("up"), F.col("up").alias("next"), F.col("top").alias("higher"))
@@ -333,13 +349,13 @@ def hdbscan(
     spark = vectors.sparkSession
     shared_dir(spark)
     ship_package(spark)
-    numbered, n = number_in_order(vectors.select(F.col(key).alias("_name"), "vec"), ["_name"], "key")
+    numbered, n = number_in_order(saved(vectors.select(F.col(key).alias("_name"), "vec"), "vectors"), ["_name"], "key")
     if n < max(min_cluster_size, 2):
         return numbered.select(F.col("_name").alias(key), F.lit(NOISE).alias("cluster"))
     points = saved(core_distances(numbered.select("key", "vec"), min_samples or min_cluster_size, block_size), "core-distances")
     tree = spanning_tree(points, block_count(n, block_size), batch_edges)
     members, clusters = merge_tree(points, tree, min_cluster_size, batch_edges)
-    found = saved(members.join(topmost_chosen(clusters), "entered", "left").select("key", "top"), "chosen-clusters")
+    found = saved(members.join(topmost_chosen(clusters, batch_edges), "entered", "left").select("key", "top"), "chosen-clusters")
     firsts = found.where("top IS NOT NULL").groupBy("top").agg(F.min("key").alias("first"))
     order = number_in_order(firsts, ["first"], "cluster")[0].select("top", F.col("cluster").cast("int"))
     return (

@@ -34,6 +34,16 @@ def test_l2_normalize_hand_case(spark):
     assert got == {("a", "f1"): 0.6, ("a", "f2"): 0.8, ("z", "f1"): 0.0}
 
 
+def test_coordinates_come_in_the_order_of_the_components(spark):
+    rows = [("a", "f1", 3.0), ("a", "f2", 1.0), ("b", "f2", 2.0)]
+    svd = TruncatedSVD(spark.createDataFrame(rows, "label_name string, feature string, value double"))
+    points = {r.label_name: r.vec for r in svd.points().collect()}
+    np.testing.assert_allclose([points["a"], points["b"]], np.array([[3.0, 1.0], [0.0, 2.0]]) @ svd.components)
+    assert {(r.label_name, r.component): r.value for r in svd.embedding().collect()} == {
+        (name, k + 1): value for name, vec in points.items() for k, value in enumerate(vec)
+    }
+
+
 def test_svd_matches_numpy(spark, sf01):
     normalized = jobs.label_vectors_normalized(spark, sf01)
     keys, x = dense(normalized)
@@ -252,6 +262,14 @@ def test_merging_in_batches_changes_nothing(spark):
     assert found[0] == found[1]
 
 
+def test_highest_chosen_cluster_in_one_task_and_in_rounds(spark):
+    rows = [(9, None, False), (7, 9, True), (6, 7, False), (5, 6, True), (3, 9, False), (2, 3, True)]
+    clusters = spark.createDataFrame(rows, "closed long, parent long, chosen boolean")
+    want = [(2, 2), (3, None), (5, 7), (6, 7), (7, 7), (9, None)]
+    for batch_clusters in (10, 0):
+        assert sorted(tuple(r) for r in topmost_chosen(clusters, batch_clusters).collect()) == want
+
+
 def test_root_cluster_keeps_all_its_points(spark):
     rows = [(f"p{i:02d}", [float(i)]) for i in range(9)] + [("q", [30.0])]
     df = spark.createDataFrame(rows, "label_name string, vec array<double>")
