@@ -175,9 +175,10 @@ def inputs_from_facts(fact_rows: DataFrame) -> FactInputs:
 
     Label tables and distinct counts come out as from the dump tables; numbers of fact rows do not.
     """
-    ids = fact_rows.select("release_id").distinct()
-    children = [fact_rows.select("release_id", name).distinct() for name in ("style", "genre", "artist_id", "label_name")]
-    return FactInputs(ids, *children)
+    names = ["style", "genre", "artist_id", "label_name"]
+    # The fact table repeats every value many times, so it is read only once.
+    values = saved(fact_rows.groupBy("release_id").agg(*[distinct_keeping_nulls(name).alias(name) for name in names]), "release-values")
+    return FactInputs(values.select("release_id"), *[values.select("release_id", F.explode(name).alias(name)) for name in names])
 
 
 def fact_row_count(inputs: FactInputs) -> DataFrame:
