@@ -120,6 +120,19 @@ def test_copies_of_one_text_form_one_class(spark):
     assert classes == {k: 0 if k <= 30 else k for k in range(41)}
 
 
+def test_texts_edited_too_much_are_not_compared_with_each_other(spark, monkeypatch):
+    # Made-up words: 120 texts with eight edits each, all unlike each other, and a copy of the last one with one word more.
+    base = [f"w{i}" for i in range(300)]
+    texts = [[f"x{k}n{i}" if i % 37 == (7 * k) % 37 else w for i, w in enumerate(base)] for k in range(120)]
+    texts.append([*texts[-1], "more"])
+    compared, similar = [], near_duplicates._similar
+    monkeypatch.setattr(near_duplicates, "_similar", lambda pairs, nodes: compared.append(pairs.count()) or similar(pairs, nodes))
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    classes = dict(rows_of(near_duplicates.duplicate_classes(docs)))
+    assert classes == {k: min(k, 119) for k in range(121)}
+    assert sum(compared) < 20 * len(texts)
+
+
 def test_short_texts_with_one_edit_are_near_duplicates(spark):
     # Made-up words: texts of 8 to 13 words with a word added or another last word, and of 8 with two words added.
     pairs = []
