@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from platterflow.sources import files
 from platterflow.sources.csv_ingest import convert_csv_folder, has_line_breaks, read_dump_csv
+from platterflow.sources.csv_records import csv_records
 from platterflow.sources.stages import read_stage, replace_table, save_stage, write_parquet
 from platterflow.sources.upsert import upsert
 
@@ -45,6 +46,48 @@ def test_files_without_line_breaks_in_values_are_split(spark, tmp_path, body, br
     assert read_dump_csv(spark, str(path), schema=schema).collect() == whole
 
 
+@pytest.fixture
+def tiny_splits(spark):
+    """Files are split every few bytes, also inside values."""
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "150")
+    yield
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_large_files_with_line_breaks_are_read_by_many_tasks(spark, tmp_path, tiny_splits, end):
+    cells = ['"a\nb"', "plain", '""', "", '"say ""hi"", x"', '"' + "long\n" * 30 + '"', '"""\n"""', '"x\r\ny"', "  padded ", '",\n,"', '"\n"']
+    rows = [f"{n},{cells[n % len(cells)]},{'bad' if n % 7 == 0 else n}" for n in range(60)]
+    path = tmp_path / "t.csv"
+    path.write_bytes(end.join(["id,title,qty", *rows, "", ""]).encode())
+    whole = read_dump_csv(spark, str(path), schema=SCHEMA)
+    split = read_dump_csv(spark, str(path), schema=SCHEMA, one_task_bytes=100)
+    assert csv_records(spark, str(path)) is not None
+    assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+    assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
+    assert split.count() == 60
+
+
+def test_large_files_with_stray_quotes_keep_their_rows(spark, tmp_path, tiny_splits):
+    path = tmp_path / "t.csv"
+    path.write_text('id,title,qty\n1,12" LP,5\n2,"a\nb",6\n3,7" single,8\n', encoding="utf-8")
+    assert csv_records(spark, str(path)) is None
+    got = read_dump_csv(spark, str(path), schema=SCHEMA, one_task_bytes=10).orderBy("id").collect()
+    assert [tuple(r) for r in got] == [(1, '12" LP', 5), (2, "a\nb", 6), (3, '7" single', 8)]
+
+
+def test_csv_tables_in_parts(spark, tmp_path):
+    tracks = spark.createDataFrame([(n, f"style\n{n}") for n in range(40)], "release_id long, style string").repartition(4)
+    tracks.write.csv(f"{tmp_path}/csv/release_style.csv", header=True, escape='"')
+    tracks.write.csv(f"{tmp_path}/csv/release_genre.csv", header=True, escape='"')
+    (tmp_path / "csv" / "release_genre.csv" / "_SUCCESS").unlink()
+    report = {r.table: r for r in convert_csv_folder(spark, f"{tmp_path}/csv", f"{tmp_path}/out").collect()}
+    assert (report["release_style"].status, report["release_style"].rows) == ("ok", 40)
+    assert report["release_genre"].status == "failed" and "written to its end" in report["release_genre"].error
+    assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/out/release_style").collect())) == sorted(map(tuple, tracks.collect()))
+
+
 def test_csv_folder_reports_each_file(spark, tmp_path):
     src = tmp_path / "csv"
     src.mkdir()
