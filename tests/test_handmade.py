@@ -151,6 +151,23 @@ def test_artist_lists_drop_nulls_and_keep_duplicates(spark):
     assert sorted(catalogue.artist_rollup(full).first().genres) == ["Rock", "Rock"]
 
 
+@pytest.mark.parametrize("broadcast", ["10m", "-1"])
+def test_rollup_of_some_artists(spark, broadcast):
+    full = spark.createDataFrame(
+        [(a, ["Rock", "Pop"], ["Dub"], ["L"], t) for a, t in [(None, 10.0), (None, 20.0), (1, 30.0), (2, None), (2, 40.0), (3, 50.0)]],
+        "artist_id bigint, genres array<string>, styles array<string>, label_name array<string>, total_duration_seconds double",
+    )
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        some = catalogue.artist_rollup(full, only=spark.createDataFrame([(None,), (2,), (9,)], "artist_id bigint")).collect()
+        every = catalogue.artist_rollup(full).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plain = lambda rows: {r.artist_id: [sorted(v) if isinstance(v, list) else v for v in r] for r in rows}
+    assert plain(some) == {a: row for a, row in plain(every).items() if a in (None, 2)}
+    assert plain(some)[None] == [None, ["Pop", "Pop", "Rock", "Rock"], ["Dub", "Dub"], ["L", "L"], 15.0, 15.0, 30.0, 2]
+
+
 def test_album_formats_are_plain_substrings(spark):
     fmt = spark.createDataFrame(
         [(1, "LP"), (2, "Mini-ALBUM"), (3, '12"'), (4, "Helpline"), (5, '7"'), (6, None), (1, "LP, Album")],
